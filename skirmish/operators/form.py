@@ -76,21 +76,19 @@ def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
     part = ("account_id", "_chunk")
     running = Window.partitionBy(*part).orderBy(*ORDER)  # range frame: peers included
     peers = Window.partitionBy(*part, *ORDER)
-    whole_chunk = Window.partitionBy(*part)
     windowed = r.select(
         "*",
         F.count(F.lit(1)).over(running).alias("_n_run"),
         F.count(F.lit(1)).over(peers).alias("_n_peer"),
-        F.count(F.lit(1)).over(whole_chunk).alias("_n_chunk"),
         *[F.sum(s).over(running).alias(f"_{s}_run") for s in stats],
         *[F.sum(s).over(peers).alias(f"{s}_peer") for s in stats],
-        *[F.sum(s).over(whole_chunk).alias(f"_{s}_chunk") for s in stats],
     )
-    # Totals of each player's earlier chunks: a small table, one row per player-chunk.
+    # Totals of each player's earlier chunks: a map-side combined aggregate
+    # to one row per player-chunk, prefix-summed per player.
+    chunk_totals = r.groupBy(*part).agg(F.count(F.lit(1)).alias("_n_chunk"),
+                                        *[F.sum(s).alias(f"_{s}_chunk") for s in stats])
     earlier = Window.partitionBy("account_id").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    chunk_totals = windowed.select("account_id", "_chunk", "_n_chunk",
-                                   *[f"_{s}_chunk" for s in stats]).dropDuplicates(list(part))
     offsets = chunk_totals.select(
         "account_id", "_chunk",
         F.coalesce(F.sum("_n_chunk").over(earlier), F.lit(0)).alias("_n_off"),

@@ -5,16 +5,17 @@ history (``strict`` also asks for ``team_size`` per side).  Its averages are
 laid out Dire first, then Radiant, each side by account id, and the match
 gets one row per distinct outcome its players report.
 
-Scaling.  Row counts per match come from a map-side combined aggregate; only
-the matches that qualify are joined back and collected, so a match id stored
-an enormous number of times is counted, never gathered into one array.
+Scaling.  Rows are shuffled once by match id.  Row counts per match come from
+a window over that shuffle, and only matches with exactly ten rows are
+collected, so a match id stored an enormous number of times is counted,
+never gathered into one array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.lineup import order_by_side, side_struct
@@ -32,12 +33,19 @@ def lineup_sizes(form: DataFrame, key: str = "match_id") -> DataFrame:
 
 def complete_lineups(form: DataFrame, key: str = "match_id", team_size: int = 5,
                      strict: bool = False) -> DataFrame:
-    """Keep the form rows of matches with exactly ``2 * team_size`` rows."""
-    sizes = lineup_sizes(form, key)
-    cond = F.col("players") == 2 * team_size
+    """Keep the form rows of matches with exactly ``2 * team_size`` rows.
+
+    The counts are windows over the same ``key`` shuffle that the following
+    collection uses, so the form is computed once.  A window only streams a
+    large group through a spillable buffer; it never gathers it into an array.
+    """
+    w = Window.partitionBy(key)
+    sized = form.select("*", F.count(F.lit(1)).over(w).alias("_players"),
+                        F.sum("is_radiant").over(w).alias("_radiant"))
+    cond = F.col("_players") == 2 * team_size
     if strict:
-        cond = cond & (F.col("radiant_players") == team_size)
-    return form.join(sizes.where(cond).select(key), key, "left_semi")
+        cond = cond & (F.col("_radiant") == team_size)
+    return sized.where(cond).drop("_players", "_radiant")
 
 
 def collect_lineups(form: DataFrame, key: str = "match_id",
