@@ -44,6 +44,16 @@ MATCH_FORM = T.StructType([
     T.StructField("players", T.ArrayType(PLAYER_FORM)),
 ])
 
+# Match documents narrowed for incremental jobs, which also need the landing time.
+MATCH_FORM_LANDED = T.StructType([*MATCH_FORM.fields, T.StructField("landed_at", T.TimestampType())])
+
+# The match-features table.
+MATCH_FEATURES = T.StructType([
+    T.StructField("match_id", T.LongType()), T.StructField("radiant_win", T.BooleanType()),
+    T.StructField("start_time", T.LongType()),
+    *[T.StructField(f"{s}_avg", T.ArrayType(T.DoubleType())) for s in STATS],
+])
+
 # A public match document as written into rating-band dump files.
 BAND_PLAYER = T.StructType([T.StructField(n, t) for n, t in _PLAYER_FULL_FIELDS[:10]])
 BAND_DOC = T.StructType([
