@@ -48,9 +48,11 @@ def band_name(lo: Column, hi: Column) -> Column:
 
 def band_grid(spark: SparkSession,
               tiers: Sequence[tuple[int, int, int]] = BAND_TIERS) -> DataFrame:
-    """Every band of the grid (516 with the default tiers), generated from the
-    tier parameters; its size depends only on them."""
-    t = spark.createDataFrame([tuple(x) for x in tiers], "lo int, hi int, width int")
+    """Every band of the grid (516 with the default tiers), generated in the
+    JVM from the tier parameters; its size depends only on them."""
+    tier_structs = [F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"), F.lit(w).alias("width"))
+                    for lo, hi, w in tiers]
+    t = spark.range(1).select(F.explode(F.array(*tier_structs)).alias("t")).select("t.*")
     g = t.select(F.explode(F.sequence("lo", F.col("hi") - F.col("width"), "width")).alias("band_from"),
                  "width")
     return g.select(band_name(F.col("band_from"), F.col("band_from") + F.col("width")).alias("band"),

@@ -41,6 +41,7 @@ def test_grid_has_516_bands_and_edges(spark):
 
 
 def test_splitter_edge_cases():
+    # Made-up dump contents, cut off on purpose to exercise the tail handling.
     values, tail = split_values('{"a":1,"t":"}{"}{"a":2} {"a":3}')
     assert [json.loads(v)["a"] for _, v in values] == [1, 2, 3] and tail is None
     values, tail = split_values('{"a":1}{"a":')

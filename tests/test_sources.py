@@ -67,6 +67,7 @@ def test_index_batches_and_stored_files(spark, scratch):
 
 
 def test_concatenated_documents(spark, scratch):
+    # A made-up dump file whose last document is cut off on purpose.
     with open(os.path.join(scratch, "from6000to6001"), "w") as fh:
         fh.write('{"match_id":1,"t":"}{"}{"match_id":2}{"match_id":3}{"match_id":')
     out = files.read_concatenated_json(spark, scratch)

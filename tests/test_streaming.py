@@ -85,6 +85,7 @@ def test_visited_ledger_records_first_success_once(spark, scratch):
 
 def test_band_documents_split_each_file_once(spark, scratch):
     t = dt.datetime(2025, 1, 1)
+    # A made-up dump file that ends in a deliberately cut-off document.
     content = '{"match_id":1,"players":[]}{"match_id":2,"t":"}{"}{"match_id":'
     _stage(spark, [("p/from6000to6001", t, content)], schemas.BAND_DUMP,
            f"{scratch}/staging/a", 1_000_001)
