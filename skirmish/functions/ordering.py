@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skirmish.session import shared_dir
+
 
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos",
                          start: int = 1) -> DataFrame:
@@ -17,6 +19,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
     position is its offset inside its partition plus the sizes of all earlier
     partitions, a table with one row per partition.
     """
+    shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.select("*", F.shiftright("_mid", 33).alias("_part"),

@@ -137,13 +137,13 @@ def previous_stats(rows: DataFrame, stats: Sequence[str] = STATS,
     """Each player row with ``<stat>_lag``: the stats of the player's previous
     row in ``(start_time, match_id)`` order, null for the first.
 
-    Peers are ordered among themselves by their stats so that the result is
-    deterministic.  The first row of a chunk takes the last row of the
+    Peers are ordered among themselves by all their columns so that the result
+    is deterministic.  The first row of a chunk takes the last row of the
     player's latest earlier chunk.
     """
     r = _chunked(rows, chunk_seconds)
     part = ("account_id", "_chunk")
-    order = [*ORDER, *stats]
+    order = [*ORDER, *stats, "radiant_win", "is_radiant"]
     w = Window.partitionBy(*part).orderBy(*order)
     lagged = r.select("*", *[F.lag(s).over(w).alias(f"_{s}_lag") for s in stats])
     last = (r.groupBy(*part)

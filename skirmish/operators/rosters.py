@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
+from skirmish.operators.joins import join_small
 from skirmish.schemas import STATS
 
 
@@ -52,8 +53,10 @@ def matchup_sides(matchups: DataFrame, rosters: DataFrame) -> DataFrame:
 
 
 def rostered_rows(rows: DataFrame, sides: DataFrame) -> DataFrame:
-    """Player rows of rostered players only, selected before any window."""
-    return rows.join(sides.select("account_id").distinct(), "account_id", "left_semi")
+    """Player rows of rostered players only, selected before any window.  The
+    rostered ids are broadcast when their count is small, so a busy player's
+    rows are filtered where they are read rather than shuffled together."""
+    return join_small(rows, sides.select("account_id").distinct(), "account_id", "left_semi")
 
 
 def rostered_latest_form(rows: DataFrame, sides: DataFrame,

@@ -140,3 +140,12 @@ SELECT match_id, count(*) FILTER (WHERE radiant_win) AS true_rows,
        count(*) FILTER (WHERE NOT radiant_win) AS false_rows
 FROM player_rows GROUP BY match_id
 HAVING count(*) FILTER (WHERE radiant_win) > 0 AND count(*) FILTER (WHERE NOT radiant_win) > 0"""
+
+PREVIOUS_STATS_SQL = "WITH " + PLAYER_ROWS_CTE + """
+SELECT *,
+  lag(kills) OVER w AS kills_lag, lag(deaths) OVER w AS deaths_lag,
+  lag(assists) OVER w AS assists_lag, lag(gold_per_min) OVER w AS gold_per_min_lag
+FROM player_rows
+WINDOW w AS (PARTITION BY account_id
+             ORDER BY start_time, match_id, kills, deaths, assists, gold_per_min,
+                      radiant_win, is_radiant)"""

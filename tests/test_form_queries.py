@@ -21,6 +21,7 @@ CASES = [
     (form.latest_player_form_job, form_sql.LATEST_PLAYER_FORM_SQL),
     (form.latest_player_form_single_job, form_sql.LATEST_PLAYER_FORM_SINGLE_SQL),
     (form.conflicting_match_outcomes_job, form_sql.CONFLICTING_MATCH_OUTCOMES_SQL),
+    (form.previous_stats_job, form_sql.PREVIOUS_STATS_SQL),
 ]
 
 
