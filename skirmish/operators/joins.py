@@ -21,3 +21,25 @@ def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: s
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def anti_join_small(small: DataFrame, big: DataFrame, key: str,
+                    max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Rows of the (small) work list whose ``key`` does not occur in ``big``.
+
+    A plain anti-join could only broadcast ``big``.  Instead the keys of
+    ``small`` are broadcast into a semi-join that merely scans ``big``'s key
+    column, and the few hits are then removed from ``small``.
+    """
+    keys = small.select(key).distinct()
+    hits = join_small(big.select(key), keys, key, "left_semi", max_rows).distinct()
+    return small.join(hits, key, "left_anti")
+
+
+def semi_join_small(small: DataFrame, big: DataFrame, key: str,
+                    max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Rows of the (small) work list whose ``key`` occurs in ``big``, scanning
+    ``big``'s key column against the broadcast keys of ``small``."""
+    keys = small.select(key).distinct()
+    hits = join_small(big.select(key), keys, key, "left_semi", max_rows).distinct()
+    return small.join(hits, key, "left_semi")

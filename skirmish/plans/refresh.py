@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
+from skirmish.operators.joins import join_small
 from skirmish.schemas import MATCH_FEATURES
 from skirmish.session import exists
 from skirmish.sources.sinks import write_by_key, write_stage
@@ -57,7 +58,7 @@ def affected_matches(all_rows: DataFrame, late_rows: DataFrame) -> DataFrame:
     """Matches holding a row of a player with a late row at or after that
     player's earliest late ``(start_time, match_id)``."""
     since = late_rows.groupBy("account_id").agg(F.min(F.struct(*fo.ORDER)).alias("_since"))
-    hit = all_rows.join(since, "account_id").where(
+    hit = join_small(all_rows, since, "account_id").where(
         F.struct(*fo.ORDER) >= F.col("_since"))
     return hit.select("match_id").distinct()
 
@@ -79,8 +80,9 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
     else:
         late = fo.player_rows(_landed_until(docs, cutoff).where(F.col("landed_at") > F.lit(done)))
         changed = affected_matches(all_rows, late)
-        players = all_rows.join(changed, "match_id", "left_semi").select("account_id").distinct()
-        history = all_rows.join(players, "account_id", "left_semi")
+        players = join_small(all_rows, changed, "match_id", "left_semi").select(
+            "account_id").distinct()
+        history = join_small(all_rows, players, "account_id", "left_semi")
         fresh = lu.match_features(fo.prior_form(history)).join(changed, "match_id", "left_semi")
         blocks = _block(all_rows.join(changed, "match_id", "left_semi")
                         .select("start_time")).select("time_block").distinct()

@@ -24,6 +24,20 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Dump files are whole documents per row; keep Arrow batches small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+}
+
+# Starting points for a large cluster: many shuffle partitions that adaptive
+# execution coalesces at run time, scan splits and target partition sizes of
+# a few hundred megabytes, and skew splitting for joins.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "268435456",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "268435456",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "536870912",
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
