@@ -58,3 +58,10 @@ ranked AS (
 SELECT match_id, start_time, radiant_win, landed_at, source_file,
        CAST(len(players) AS INTEGER) AS player_count, copies
 FROM ranked WHERE rn = 1"""
+
+SYNC_MATCHES_SQL = """
+WITH all_ids AS (SELECT match_id FROM match_index UNION SELECT match_id FROM match_listings),
+usable AS (SELECT DISTINCT match_id FROM match_docs
+           WHERE match_id IS NOT NULL AND start_time IS NOT NULL AND players IS NOT NULL
+             AND len(players) > 0)
+SELECT match_id FROM all_ids WHERE match_id NOT IN (SELECT match_id FROM usable)"""
