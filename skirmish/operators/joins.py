@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a key-only side that are broadcast without further thought: a few
-# megabytes of ids.
+# The most rows a narrow side (ids, or ids with a few numbers) may have to be
+# broadcast: a few tens of megabytes per executor at most.
 BROADCAST_ROWS = 1_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
                max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only after counting
-    it: at or under ``max_rows`` every task gets a copy and ``big`` is never
-    shuffled (so a hot key on the big side costs nothing extra); above it the
-    join is left to a shuffle, where adaptive execution splits skewed keys."""
-    if small.count() <= max_rows:
+    it (never past ``max_rows + 1`` rows).  At or under ``max_rows`` every
+    task gets a copy and ``big`` is never shuffled, so a hot key on the big
+    side costs nothing extra; above it the join is left to a shuffle, where
+    adaptive execution splits skewed keys."""
+    if small.limit(max_rows + 1).count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
