@@ -50,18 +50,17 @@ def complete_lineups(form: DataFrame, key: str = "match_id", team_size: int = 5,
 
 def collect_lineups(form: DataFrame, key: str = "match_id",
                     stats: Sequence[str] = STATS, outcomes: bool = True) -> DataFrame:
-    """One row per match with its stat arrays; with ``outcomes`` the match's
-    distinct (outcome, start time) pairs are exploded into separate rows."""
+    """One row per match with its stat arrays; with ``outcomes`` one row per
+    distinct outcome its rows report, with the match's start time."""
     aggs = [F.collect_list(side_struct(stats)).alias("_lineup")]
     if outcomes:
-        aggs.append(F.collect_set(F.struct("radiant_win", "start_time")).alias("_outcomes"))
+        aggs += [F.collect_set("radiant_win").alias("_outcomes"),
+                 F.min("start_time").alias("start_time")]
     grouped = form.groupBy(key).agg(*aggs)
     arrays = [order_by_side(F.col("_lineup"), s).alias(f"{s}_avg") for s in stats]
     if not outcomes:
         return grouped.select(key, *arrays)
-    return grouped.select(key, F.explode("_outcomes").alias("_o"), *arrays).select(
-        key, F.col("_o.radiant_win").alias("radiant_win"),
-        F.col("_o.start_time").alias("start_time"), *[f"{s}_avg" for s in stats])
+    return grouped.select(key, F.explode("_outcomes").alias("radiant_win"), "start_time", *arrays)
 
 
 def match_features(prior: DataFrame, team_size: int = 5, strict: bool = False,

@@ -68,11 +68,12 @@ lineups AS (
   WHERE match_id IN (SELECT match_id FROM lineup_sizes WHERE players = 10)
   GROUP BY match_id
 ),
-match_outcomes AS (SELECT DISTINCT match_id, radiant_win, start_time FROM prior_form),
+match_outcomes AS (SELECT DISTINCT match_id, radiant_win FROM prior_form),
+match_start AS (SELECT match_id, min(start_time) AS start_time FROM prior_form GROUP BY match_id),
 match_features AS (
-  SELECT l.match_id, o.radiant_win, o.start_time, l.kills_avg, l.deaths_avg,
+  SELECT l.match_id, o.radiant_win, s.start_time, l.kills_avg, l.deaths_avg,
          l.assists_avg, l.gold_per_min_avg
-  FROM lineups l JOIN match_outcomes o USING (match_id)
+  FROM lineups l JOIN match_outcomes o USING (match_id) JOIN match_start s USING (match_id)
 ),
 labelled AS (
   SELECT *, CASE WHEN radiant_win THEN 1.0 ELSE 0.0 END AS label,
