@@ -90,7 +90,7 @@ def band_public_matches(spark: SparkSession, public: DataFrame, dumps: DataFrame
     banded = bd.band_documents(public, docs)
     out = banded.select("band", "avg_mmr",
                         *[F.col("doc").getField(c).alias(c) for c in _DOC_FIELDS])
-    write_json_by_key(out, ["band"], out_dir, sort_within=[F.desc("avg_mmr"), "match_id"])
+    write_json_by_key(out, ["band"], out_dir, split_by=[F.desc("avg_mmr"), "match_id"])
     written = spark.read.schema(out.schema).json(out_dir)
     return written.select("band", "match_id", "avg_mmr", "start_time")
 
@@ -121,7 +121,7 @@ def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: Dat
         hi = min(nxt + bands_per_step, stop)
         rows = (bd.rating_range(public, nxt, hi)
                 .select(F.col("avg_mmr").alias("band_from"), "match_id", "avg_mmr").distinct())
-        write_by_key(rows, ["band_from"], bands_dir)
+        write_by_key(rows, ["band_from"], bands_dir, split_by=["match_id"])
         moved = spark.createDataFrame([(hi, hi + 1)], "mmr_from int, mmr_to int") \
             .withColumn("created_date", F.current_timestamp())
         write_stage(moved, cursor_dir)

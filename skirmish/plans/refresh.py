@@ -76,7 +76,7 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
     all_rows = fo.player_rows(_landed_until(docs, cutoff))
     if done is None or not exists(spark, features_dir):
         full = lu.match_features(fo.prior_form(all_rows))
-        write_by_key(_block(full), ["time_block"], features_dir)
+        write_by_key(_block(full), ["time_block"], features_dir, split_by=["match_id"])
     else:
         late = fo.player_rows(_landed_until(docs, cutoff).where(F.col("landed_at") > F.lit(done)))
         changed = affected_matches(all_rows, late)
@@ -94,7 +94,7 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
         rewritten = spark.read.parquet(staged)
         emptied = blocks.join(rewritten.select("time_block").distinct(), "time_block", "left_anti")
         if emptied.isEmpty():
-            write_by_key(rewritten, ["time_block"], features_dir)
+            write_by_key(rewritten, ["time_block"], features_dir, split_by=["match_id"])
         else:
             # A block lost all of its matches: replace the table as a whole,
             # since a partition-wise overwrite cannot empty a partition.

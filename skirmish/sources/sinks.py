@@ -16,27 +16,37 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     df.write.mode(mode).format(fmt).save(path)
 
 
-def write_by_key(df: DataFrame, keys: Sequence[str], path: str, fmt: str = "parquet") -> None:
+def _spread(df: DataFrame, keys: Sequence[str], split_by: Sequence) -> DataFrame:
+    """Rows grouped by key for a per-key write.  With ``split_by`` the rows are
+    range-partitioned on the key and then on ``split_by``, so a key holding a
+    large share of the rows is written by many tasks, each file sorted and
+    file numbers following the sort order; without it, one task per key."""
+    if split_by:
+        return df.repartitionByRange(*keys, *split_by).sortWithinPartitions(*keys, *split_by)
+    return df.repartition(*keys)
+
+
+def write_by_key(df: DataFrame, keys: Sequence[str], path: str, fmt: str = "parquet",
+                 split_by: Sequence = ()) -> None:
     """Write one folder per key value, replacing only the folders of the keys
     present in ``df`` (dynamic partition overwrite)."""
-    (df.repartition(*keys).write.mode("overwrite")
+    (_spread(df, keys, split_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys).format(fmt).save(path))
 
 
 def write_json_by_key(df: DataFrame, keys: Sequence[str], path: str,
-                      sort_within: Sequence = ()) -> None:
-    """One folder of JSON-lines files per key value, each folder rewritten whole."""
-    out = df.repartition(*keys)
-    if sort_within:
-        out = out.sortWithinPartitions(*keys, *sort_within)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys).json(path))
+                      split_by: Sequence = ()) -> None:
+    """One folder of JSON-lines files per key value, each folder rewritten
+    whole; within a folder the rows follow ``split_by`` across files."""
+    (_spread(df, keys, split_by).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).json(path))
 
 
 def write_csv_by_key(df: DataFrame, keys: Sequence[str], path: str,
                      sort_within: Sequence = ()) -> None:
-    """One CSV folder with a header per key value, replacing that key's earlier files."""
+    """One CSV file with a header per key value, replacing that key's earlier
+    file."""
     out = df.repartition(*keys)
     if sort_within:
         out = out.sortWithinPartitions(*keys, *sort_within)
