@@ -36,15 +36,18 @@ def public_in_rating_range_job(spark: SparkSession, tables_dir: str, lo: int = S
 
 
 def rating_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every public match rated inside the tiered grid, with its band; repeats stay."""
     return bd.with_band(_public(spark, tables_dir).select("match_id", "avg_mmr")).select(
         "match_id", "avg_mmr", "band_from", "band_to", "band")
 
 
 def band_grid_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public match rows per band of the whole grid, empty bands included."""
     return bd.band_counts(spark, _public(spark, tables_dir))
 
 
 def split_band_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed dump files split into documents and cut-off tails."""
     return bd.split_dumps(_dumps(spark, tables_dir))
 
 
@@ -73,11 +76,13 @@ def _documents(spark, tables_dir):
 
 
 def band_sweep_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per swept width-1 band: listed matches, landed documents and copies, to spot gaps."""
     return bd.sweep_progress(_public(spark, tables_dir), _documents(spark, tables_dir),
                              _cursor(spark, tables_dir))
 
 
 def public_missing_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed matches of swept bands that still lack a landed document: the refetch list."""
     return bd.missing_public_documents(_public(spark, tables_dir), _documents(spark, tables_dir),
                                        _cursor(spark, tables_dir))
 
@@ -97,6 +102,7 @@ def band_public_matches(spark: SparkSession, public: DataFrame, dumps: DataFrame
 
 def band_public_matches_job(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
+    """Landed public documents written per rating band, one per match."""
     out_dir = out_dir or run_dir(spark, "band_documents")
     return band_public_matches(spark, _public(spark, tables_dir), _dumps(spark, tables_dir),
                                out_dir)
@@ -135,6 +141,7 @@ def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: Dat
 
 def resume_band_sweep_job(spark: SparkSession, tables_dir: str,
                           store_dir: str | None = None) -> DataFrame:
+    """Run the width-1 band sweep from the stored cursor to its end."""
     store_dir = store_dir or run_dir(spark, "band_sweep")
     return resume_band_sweep(spark, _public(spark, tables_dir), _cursor(spark, tables_dir),
                              store_dir)

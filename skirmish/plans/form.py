@@ -20,6 +20,7 @@ from skirmish.sources.tables import match_docs
 
 
 def player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean player rows of every stored match document."""
     return fo.player_rows(match_docs(spark, tables_dir))
 
 
@@ -44,6 +45,7 @@ def current_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (match, outcome, start time) among player rows that have a history."""
     return lu.match_outcomes(prior_form_job(spark, tables_dir))
 
 
@@ -55,6 +57,7 @@ def match_lineup_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compute_match_features(spark: SparkSession, tables_dir: str,
                            strict: bool = False) -> DataFrame:
+    """Match features computed from the landed documents, without writing them."""
     return lu.match_features(prior_form_job(spark, tables_dir), strict=strict)
 
 
@@ -78,21 +81,25 @@ def wide_match_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_feature_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each match feature row as a label and its forty values in training order."""
     f = compute_match_features(spark, tables_dir)
     return f.select("match_id", label().alias("label"), feature_array(STATS).alias("features"))
 
 
 def hash_train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible 70/30 assignment of feature rows by a hash of the match id."""
     f = compute_match_features(spark, tables_dir)
     return splits.hash_split(f.select("match_id", label().alias("label")))
 
 
 def random_train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded random 70/30 assignment of feature rows."""
     f = compute_match_features(spark, tables_dir)
     return splits.random_split(f.select("match_id", label().alias("label")))
 
 
 def last_played_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's latest start time and number of player rows."""
     return fo.last_played(player_rows(spark, tables_dir))
 
 
@@ -104,6 +111,7 @@ def latest_player_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_player_form_single_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One latest-form row per player: the means over all the player's rows."""
     return fo.latest_form_single(player_rows(spark, tables_dir))
 
 

@@ -44,6 +44,7 @@ def _landed_until(docs: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 
 def recorded_cutoff(spark: SparkSession, table_dir: str) -> dt.datetime | None:
+    """The landing cutoff the table was last brought up to, if any."""
     path = f"{table_dir}/cutoff"
     if not exists(spark, path):
         return None

@@ -20,11 +20,13 @@ def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both rosters of every upcoming matchup, tagged by side."""
     rosters = ro.top_members(_members(spark, tables_dir))
     return ro.matchup_sides(read_table(spark, tables_dir, "matchups"), rosters)
 
 
 def current_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team members whose current-member flag is true."""
     return ro.current_members(_members(spark, tables_dir)).select(
         "team_id", "member_pos", "account_id", "games_played")
 
@@ -35,6 +37,7 @@ def top_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matchup_sides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both rosters of every upcoming matchup, tagged by side."""
     return sides(spark, tables_dir)
 
 
@@ -52,6 +55,7 @@ def matchup_features_job(spark: SparkSession, tables_dir: str,
 
 
 def strict_matchup_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matchup features of matchups with five latest-form entries per side."""
     return matchup_features_job(spark, tables_dir, strict=True)
 
 
@@ -63,10 +67,12 @@ def matchup_readiness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_team_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams of the latest team list that no earlier list held."""
     return ro.new_team_ids(read_table(spark, tables_dir, "team_snapshots"))
 
 
 def new_team_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member lists of the new teams, current and former members alike."""
     new = ro.new_team_ids(read_table(spark, tables_dir, "team_snapshots"))
     return ro.members_of_teams(_members(spark, tables_dir), new).select(
         "team_id", "member_pos", "account_id", "games_played", "is_current_team_member")
@@ -105,6 +111,7 @@ def refresh_rosters(spark: SparkSession, snapshots: DataFrame, members: DataFram
 
 def refresh_rosters_job(spark: SparkSession, tables_dir: str,
                         store_dir: str | None = None) -> DataFrame:
+    """Store the starting five of every new team, then the latest team list."""
     store_dir = store_dir or run_dir(spark, "roster_store")
     return refresh_rosters(spark, read_table(spark, tables_dir, "team_snapshots"),
                            _members(spark, tables_dir), store_dir)

@@ -15,6 +15,7 @@ from skirmish import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a landed table lives under the tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
