@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rating-band jobs over public matches."""
+"""Expected results, as SQL in the DuckDB dialect, of the rating-band jobs over public matches."""
 
 BANDED_CTE = """
 banded AS (

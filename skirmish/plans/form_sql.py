@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the form and feature jobs.
+"""Expected results, as SQL in the DuckDB dialect, of the form and feature jobs.
 
 Each constant states, over the landed tables registered as views under their
 own names, what the job of the same name returns.  The test suite runs them

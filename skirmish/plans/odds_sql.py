@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the league-link jobs.
+"""Expected results, as SQL in the DuckDB dialect, of the league-link jobs.
 
 DuckDB's regular expressions have no back-references, so an href is taken
 with its quotes and the quotes are cut off afterwards.

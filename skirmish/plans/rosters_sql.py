@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the roster and matchup jobs."""
+"""Expected results, as SQL in the DuckDB dialect, of the roster and matchup jobs."""
 
 from skirmish.plans.form_sql import FORM_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the index and document-store jobs."""
+"""Expected results, as SQL in the DuckDB dialect, of the index and document-store jobs."""
 
 STORED_IDS_CTE = """
 stored AS (

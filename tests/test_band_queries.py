@@ -1,4 +1,4 @@
-"""Rating-band and band-dump jobs: reference SQL, and a plain-Python splitter
+"""Rating-band and band-dump jobs: expected-result SQL, and a plain-Python splitter
 for the dump files."""
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), duck(tables), sql)
 

@@ -1,4 +1,4 @@
-"""Form and feature jobs against their reference SQL, on the landed tables."""
+"""Form and feature jobs against SQL statements of their expected results, on the landed tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), duck(tables), sql)
 
