@@ -43,12 +43,16 @@ CLUSTER_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "skirmish",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  extra: dict[str, str] | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults; ``cluster``
+    adds the starting settings for a large cluster."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -22,6 +22,8 @@ from skirmish.schemas import ODDS_COLUMNS
 from skirmish.session import exists
 
 BATCH = "batch_id"
+# Files per micro-batch: bounds a batch when a large backlog has landed.
+FILES_PER_BATCH = 64
 
 
 def _run(query_writer, checkpoint_dir: str) -> None:
@@ -44,7 +46,7 @@ def _stream(spark: SparkSession, staging_dir: str, schema: T.StructType,
 
 def promote_staged(spark: SparkSession, staging_dir: str, dest_dir: str, checkpoint_dir: str,
                    schema: T.StructType, clean: bool = False,
-                   files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Move everything staged into the shared dataset, each file exactly once
     across runs and restarts; with ``clean`` promoted files are removed from
     staging (best effort, after their batch commits).  Nothing is validated
@@ -70,10 +72,12 @@ def _earlier_batches(spark: SparkSession, dest_dir: str, batch_id: int,
 
 
 def unique_matches(spark: SparkSession, staging_dir: str, dest_dir: str, checkpoint_dir: str,
-                   schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+                   schema: T.StructType,
+                   files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Pass the first document of each match and drop every later one.
 
-    Within a micro-batch the earliest ``landed_at`` wins; across batches the
+    Files are taken in landing order; within a micro-batch the earliest
+    ``landed_at`` wins, and across batches the
     stored output is the de-duplication state: it keeps every match id seen,
     without expiry, and survives restarts with the checkpoint.  The lookup
     only scans the stored ids that occur in the batch.
@@ -98,7 +102,7 @@ def unique_matches(spark: SparkSession, staging_dir: str, dest_dir: str, checkpo
 
 def visited_ledger(spark: SparkSession, staging_dir: str, ledger: DataFrame, store_dir: str,
                    checkpoint_dir: str, schema: T.StructType,
-                   files_per_batch: int | None = 1) -> DataFrame:
+                   files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Record each league page URL once, at its first successful extraction.
 
     Per micro-batch, URLs that the landed ``ledger`` or an earlier batch
@@ -136,7 +140,8 @@ def visited_ledger(spark: SparkSession, staging_dir: str, ledger: DataFrame, sto
 
 
 def band_documents(spark: SparkSession, staging_dir: str, dest_dir: str, checkpoint_dir: str,
-                   schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+                   schema: T.StructType,
+                   files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Split band dump files into documents as they land, each file once.
 
     The split rows go to Spark's file sink partitioned by ``is_tail``:
