@@ -118,11 +118,14 @@ def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: Dat
     ``bands_per_step`` bands in one scan, rewrites those band folders of
     ``<store_dir>/bands`` whole, and only then moves the cursor past them, so
     a restart repeats at most the interrupted step and never duplicates rows.
-    ``bands_per_step=1`` moves the cursor after every band.
+    ``bands_per_step=1`` moves the cursor after every band.  Returns the
+    rows of the bands from the starting cursor on (none once the sweep has
+    finished).
     """
     cursor_dir, bands_dir = f"{store_dir}/cursor", f"{store_dir}/bands"
     cursor = spark.read.parquet(cursor_dir) if exists(spark, cursor_dir) else landed_cursor
-    nxt = bd.cursor_start(cursor).first()["mmr_from"]
+    start = bd.cursor_start(cursor).first()["mmr_from"]
+    nxt = start
     while nxt < stop:
         hi = min(nxt + bands_per_step, stop)
         rows = (bd.rating_range(public, nxt, hi)
@@ -132,9 +135,10 @@ def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: Dat
             .withColumn("created_date", F.current_timestamp())
         write_stage(moved, cursor_dir)
         nxt = hi
-    if not exists(spark, bands_dir):
+    if start >= stop or not exists(spark, bands_dir):
         return spark.createDataFrame([], "band_from int, band_to int, match_id long, avg_mmr int")
-    out = spark.read.parquet(bands_dir)
+    out = spark.read.parquet(bands_dir).where(
+        (F.col("band_from") >= start) & (F.col("band_from") < stop))
     return out.select(F.col("band_from").cast("int").alias("band_from"),
                       (F.col("band_from") + 1).cast("int").alias("band_to"), "match_id", "avg_mmr")
 

@@ -126,7 +126,8 @@ def test_resume_band_sweep_then_nothing(spark, scale, scratch):
     cursor = spark.read.parquet(f"{scratch}/cursor").collect()
     assert [(r.mmr_from, r.mmr_to) for r in cursor] == [(9001, 9002)]
     again = bands.resume_band_sweep_job(spark, tables, scratch)
-    assert again.count() == out.count()
+    assert again.count() == 0
+    assert spark.read.parquet(f"{scratch}/bands").count() == out.count()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -160,3 +161,16 @@ def test_band_public_matches_written_per_band(spark, scale, scratch):
     assert got == want
     again = bands.band_public_matches_job(spark, tables, f"{scratch}/bands")
     assert sorted(tuple(r) for r in again.collect()) == got
+
+
+def test_resume_band_sweep_after_a_stop(spark, scratch):
+    from skirmish.sources.tables import read_table
+
+    tables = data_dir("sf0.01")
+    public = read_table(spark, tables, "public_matches")
+    cursor = read_table(spark, tables, "band_cursor")
+    first = bands.resume_band_sweep(spark, public, cursor, scratch, stop=7000, bands_per_step=250)
+    assert [tuple(r)[:2] for r in spark.read.parquet(f"{scratch}/cursor").collect()] == [(7000, 7001)]
+    rest = bands.resume_band_sweep(spark, public, cursor, scratch, bands_per_step=250)
+    assert first.where("band_from >= 7000").isEmpty() and rest.where("band_from < 7000").isEmpty()
+    assert_same_rows(first.unionByName(rest), duck(tables), bands_sql.RESUME_BAND_SWEEP_SQL)
