@@ -10,8 +10,6 @@ replayed batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,12 +54,6 @@ def promote_staged(spark: SparkSession, staging_dir: str, dest_dir: str, checkpo
     return spark.read.schema(schema).parquet(dest_dir)
 
 
-def _batch_writer(dest_dir: str, body: Callable[[DataFrame, int], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        body(batch, batch_id).write.mode("overwrite").parquet(f"{dest_dir}/{BATCH}={batch_id}")
-    return write
-
-
 def _earlier_batches(spark: SparkSession, dest_dir: str, batch_id: int,
                      schema: T.StructType) -> DataFrame:
     """Rows that earlier micro-batches committed (a replayed batch never sees itself)."""
@@ -76,27 +68,34 @@ def unique_matches(spark: SparkSession, staging_dir: str, dest_dir: str, checkpo
                    files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Pass the first document of each match and drop every later one.
 
-    Files are taken in landing order; within a micro-batch the earliest
-    ``landed_at`` wins, and across batches the
-    stored output is the de-duplication state: it keeps every match id seen,
-    without expiry, and survives restarts with the checkpoint.  The lookup
-    only scans the stored ids that occur in the batch.
+    A streaming aggregate keeps, per match id, the earliest landed row and
+    the first and last micro-batch times the id was seen (``current_timestamp``
+    is the micro-batch time).  In update mode each micro-batch emits the ids it
+    touched; an id is new exactly when its first and last times are equal, so
+    only those rows are written.  The state lives in Spark's state store with
+    the checkpoint, keeps every id seen without expiry, and each micro-batch
+    costs work in proportion to its own rows.
     """
     key_schema = T.StructType([T.StructField("match_id", T.LongType()),
                                T.StructField("landed_at", T.TimestampType()),
                                T.StructField("source_file", T.StringType())])
+    first = F.struct("landed_at", "source_file")
+    seen = (_stream(spark, staging_dir, schema, files_per_batch)
+            .where(F.col("match_id").isNotNull())
+            .withColumn("_batch_time", F.current_timestamp())
+            .groupBy("match_id")
+            .agg(F.min_by(first, first).alias("_f"),
+                 F.min("_batch_time").alias("_first_batch"),
+                 F.max("_batch_time").alias("_last_batch")))
 
-    def body(batch: DataFrame, batch_id: int) -> DataFrame:
-        firsts = (batch.where(F.col("match_id").isNotNull()).groupBy("match_id")
-                  .agg(F.min_by(F.struct("landed_at", "source_file"),
-                                F.struct("landed_at", "source_file")).alias("_f"))
-                  .select("match_id", "_f.landed_at", "_f.source_file"))
-        seen = _earlier_batches(spark, dest_dir, batch_id, key_schema).select("match_id")
-        seen_here = seen.join(firsts.select("match_id"), "match_id", "left_semi")
-        return firsts.join(seen_here, "match_id", "left_anti")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "match_id", "_f.landed_at", "_f.source_file")
+        new.write.mode("overwrite").parquet(f"{dest_dir}/{BATCH}={batch_id}")
 
-    stream = _stream(spark, staging_dir, schema, files_per_batch)
-    _run(stream.writeStream.foreachBatch(_batch_writer(dest_dir, body)), checkpoint_dir)
+    _run(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
+    if not exists(spark, dest_dir):
+        return spark.createDataFrame([], key_schema)
     return spark.read.schema(key_schema).parquet(dest_dir).select(*key_schema.fieldNames())
 
 
