@@ -47,8 +47,9 @@ def promote_staged(spark: SparkSession, staging_dir: str, dest_dir: str, checkpo
                    files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Move everything staged into the shared dataset, each file exactly once
     across runs and restarts; with ``clean`` promoted files are removed from
-    staging (best effort, after their batch commits).  Nothing is validated
-    or de-duplicated.  Returns the shared dataset."""
+    staging (best effort: Spark removes a micro-batch's files when the next
+    micro-batch starts).  Nothing is validated or de-duplicated.  Returns the
+    shared dataset."""
     stream = _stream(spark, staging_dir, schema, files_per_batch, clean)
     _run(stream.writeStream.format("parquet").option("path", dest_dir), checkpoint_dir)
     return spark.read.schema(schema).parquet(dest_dir)

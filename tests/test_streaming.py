@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,27 @@ def test_band_documents_split_each_file_once(spark, scratch):
     tails = split.where("is_tail").collect()
     assert [(r.offset, r.text) for r in tails] == [(len(content) - len('{"match_id":'),
                                                     '{"match_id":')]
+
+
+def test_promote_can_clear_promoted_files_from_staging(spark, scratch):
+    t = dt.datetime(2025, 1, 1)
+
+    def run():
+        return jobs.promote_staged(spark, f"{scratch}/staging/*", f"{scratch}/shared",
+                                   f"{scratch}/ckpt", schemas.MATCH_DOC, clean=True)
+
+    def staged(folder):
+        return [n for n in os.listdir(f"{scratch}/staging/{folder}") if n.endswith(".parquet")]
+
+    _stage(spark, [_doc(5, t, "5.json")], schemas.MATCH_DOC, f"{scratch}/staging/a", 1_000_001)
+    run()
+    # Spark removes a batch's files when the next batch starts, so the files
+    # of the first run go once more files have landed and been promoted.
+    _stage(spark, [_doc(6, t, "6.json")], schemas.MATCH_DOC, f"{scratch}/staging/b", 1_000_002)
+    out = run()
+    assert sorted(r.match_id for r in out.collect()) == [5, 6]
+    for _ in range(40):
+        if not staged("a"):
+            break
+        time.sleep(0.5)
+    assert staged("a") == []
