@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skirmish.operators.joins import join_small
 from skirmish.schemas import STATS
 
 ORDER = ("start_time", "match_id")
@@ -175,6 +176,42 @@ def latest_form(form: DataFrame) -> DataFrame:
     return form.join(last, ["account_id", "start_time"], "left_semi")
 
 
+def latest_current_form(rows: DataFrame, stats: Sequence[str] = STATS,
+                        chunk_seconds: int = WEEK) -> DataFrame:
+    """Each player's current form at their latest start time (ties kept),
+    windowing only the player's last chunk.
+
+    The per-chunk totals give every player's last chunk and the sums of all
+    earlier chunks (one row per player); attaching them keeps only last-chunk
+    rows, with a broadcast that drops the rest at the scan when the table of
+    players is small enough.  Equal to :func:`latest_form` of
+    :func:`current_form`, without a window over whole histories.
+    """
+    r = _chunked(rows, chunk_seconds)
+    part = ("account_id", "_chunk")
+    totals = r.groupBy(*part).agg(F.count(F.lit(1)).alias("_n_chunk"),
+                                  *[F.sum(s).alias(f"_{s}_chunk") for s in stats])
+    earlier = Window.partitionBy("account_id").orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_chunk = totals.select(
+        "account_id", "_chunk",
+        F.max("_chunk").over(Window.partitionBy("account_id")).alias("_last"),
+        F.coalesce(F.sum("_n_chunk").over(earlier), F.lit(0)).alias("_n_off"),
+        *[F.coalesce(F.sum(f"_{s}_chunk").over(earlier), F.lit(0)).alias(f"_{s}_off")
+          for s in stats])
+    last = per_chunk.where(F.col("_chunk") == F.col("_last")).drop("_last")
+    in_last = join_small(r, last, list(part))
+    running = Window.partitionBy(*part).orderBy(*ORDER)
+    windowed = in_last.select(
+        "*", F.count(F.lit(1)).over(running).alias("_n_run"),
+        *[F.sum(s).over(running).alias(f"_{s}_run") for s in stats],
+        F.max("start_time").over(Window.partitionBy(*part)).alias("_latest"))
+    n = F.col("_n_off") + F.col("_n_run")
+    return windowed.where(F.col("start_time") == F.col("_latest")).select(
+        "account_id", "match_id", "start_time",
+        *[_mean(F.col(f"_{s}_off") + F.col(f"_{s}_run"), n).alias(f"{s}_avg") for s in stats])
+
+
 def latest_form_single(rows: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
     """Exactly one latest row per player, ties on the latest time broken by
     match id.  Its current form is the mean over all of the player's rows, so

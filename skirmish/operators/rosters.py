@@ -62,9 +62,7 @@ def rostered_rows(rows: DataFrame, sides: DataFrame) -> DataFrame:
 def rostered_latest_form(rows: DataFrame, sides: DataFrame,
                          stats: Sequence[str] = STATS) -> DataFrame:
     """Latest current form (ties kept) of every rostered player."""
-    cf = fo.current_form(rostered_rows(rows, sides), stats,
-                         keep=("account_id", "match_id", "start_time"))
-    return fo.latest_form(cf)
+    return fo.latest_current_form(rostered_rows(rows, sides), stats)
 
 
 def matchup_features(rows: DataFrame, sides: DataFrame, team_size: int = 5,

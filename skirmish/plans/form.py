@@ -105,9 +105,7 @@ def last_played_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_player_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's current form at their latest start time, ties kept."""
-    cf = fo.current_form(player_rows(spark, tables_dir),
-                         keep=("account_id", "match_id", "start_time"))
-    return fo.latest_form(cf)
+    return fo.latest_current_form(player_rows(spark, tables_dir))
 
 
 def latest_player_form_single_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,3 +91,16 @@ def test_current_form_after_a_match_is_prior_form_at_the_next(spark):
     for (player, match), avg in prior.items():
         earlier = [m for m in order if m < match and (player, m) in current]
         assert current[(player, earlier[-1])] == avg
+
+
+def test_latest_form_from_last_chunk_equals_full_history(spark):
+    from compare import data_dir
+    from skirmish.sources.tables import read_table
+
+    docs = read_table(spark, data_dir("odd"), "match_docs", schemas.MATCH_FORM)
+    rows = fo.player_rows(docs)
+    for chunk in (3600, fo.WEEK, 10 ** 12):
+        full = fo.latest_form(fo.current_form(rows, chunk_seconds=chunk,
+                                              keep=("account_id", "match_id", "start_time")))
+        last = fo.latest_current_form(rows, chunk_seconds=chunk).select(full.columns)
+        assert full.exceptAll(last).isEmpty() and last.exceptAll(full).isEmpty()
