@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skirmish.operators.joins import join_small
+from skirmish.operators.joins import BROADCAST_ROWS, join_small
 from skirmish.schemas import STATS
 
 ORDER = ("start_time", "match_id")
@@ -177,14 +177,15 @@ def latest_form(form: DataFrame) -> DataFrame:
 
 
 def latest_current_form(rows: DataFrame, stats: Sequence[str] = STATS,
-                        chunk_seconds: int = WEEK) -> DataFrame:
+                        chunk_seconds: int = WEEK, players: int | None = None) -> DataFrame:
     """Each player's current form at their latest start time (ties kept),
     windowing only the player's last chunk.
 
     The per-chunk totals give every player's last chunk and the sums of all
     earlier chunks (one row per player); attaching them keeps only last-chunk
     rows, with a broadcast that drops the rest at the scan when the table of
-    players is small enough.  Equal to :func:`latest_form` of
+    players is small enough (``players``, when the caller has already counted
+    them, saves counting again).  Equal to :func:`latest_form` of
     :func:`current_form`, without a window over whole histories.
     """
     r = _chunked(rows, chunk_seconds)
@@ -200,7 +201,10 @@ def latest_current_form(rows: DataFrame, stats: Sequence[str] = STATS,
         *[F.coalesce(F.sum(f"_{s}_chunk").over(earlier), F.lit(0)).alias(f"_{s}_off")
           for s in stats])
     last = per_chunk.where(F.col("_chunk") == F.col("_last")).drop("_last")
-    in_last = join_small(r, last, list(part))
+    if players is not None and players <= BROADCAST_ROWS:
+        in_last = r.join(F.broadcast(last), list(part))
+    else:
+        in_last = join_small(r, last, list(part))
     running = Window.partitionBy(*part).orderBy(*ORDER)
     windowed = in_last.select(
         "*", F.count(F.lit(1)).over(running).alias("_n_run"),

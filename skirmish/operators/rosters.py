@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
-from skirmish.operators.joins import join_small
+from skirmish.operators.joins import BROADCAST_ROWS
 from skirmish.schemas import STATS
 
 
@@ -52,17 +52,26 @@ def matchup_sides(matchups: DataFrame, rosters: DataFrame) -> DataFrame:
     return radiant.unionByName(dire)
 
 
+def _rostered(rows: DataFrame, sides: DataFrame) -> tuple[DataFrame, int]:
+    ids = sides.select("account_id").distinct()
+    n = ids.limit(BROADCAST_ROWS + 1).count()
+    if n <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(ids), "account_id", "left_semi"), n
+    return rows.join(ids, "account_id", "left_semi"), n
+
+
 def rostered_rows(rows: DataFrame, sides: DataFrame) -> DataFrame:
     """Player rows of rostered players only, selected before any window.  The
     rostered ids are broadcast when their count is small, so a busy player's
     rows are filtered where they are read rather than shuffled together."""
-    return join_small(rows, sides.select("account_id").distinct(), "account_id", "left_semi")
+    return _rostered(rows, sides)[0]
 
 
 def rostered_latest_form(rows: DataFrame, sides: DataFrame,
                          stats: Sequence[str] = STATS) -> DataFrame:
     """Latest current form (ties kept) of every rostered player."""
-    return fo.latest_current_form(rostered_rows(rows, sides), stats)
+    selected, players = _rostered(rows, sides)
+    return fo.latest_current_form(selected, stats, players=players)
 
 
 def matchup_features(rows: DataFrame, sides: DataFrame, team_size: int = 5,
