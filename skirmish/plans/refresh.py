@@ -23,7 +23,7 @@ from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
 from skirmish.operators.joins import join_small
 from skirmish.schemas import MATCH_FEATURES
-from skirmish.session import exists
+from skirmish.session import delete_own, exists
 from skirmish.sources.sinks import write_by_key, write_stage
 
 FEATURE_COLUMNS = MATCH_FEATURES.fieldNames()
@@ -105,5 +105,7 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
             (spark.read.parquet(f"{staged}-whole").write.mode("overwrite")
              .option("partitionOverwriteMode", "static").partitionBy("time_block")
              .parquet(features_dir))
+            delete_own(spark, f"{staged}-whole")
+        delete_own(spark, staged)
     _record_cutoff(spark, table_dir, cutoff)
     return _table(spark, features_dir).select(*FEATURE_COLUMNS)
