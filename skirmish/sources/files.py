@@ -8,7 +8,7 @@ band dumps hold documents back to back.  Every reader declares its schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ LISTING_FILE = T.ArrayType(T.StructType([f for f in schemas.MATCH_INDEX.fields
                                          if f.name != "batch_no"]))
 
 
-def _number_in_name(path: F.Column) -> F.Column:
+def _number_in_name(path: Column) -> Column:
     digits = F.regexp_extract(file_name(path), r"^([0-9]+)\.json$", 1)
     return F.when(digits != "", digits.cast("long"))
 
