@@ -6,8 +6,7 @@
 ``run`` builds a session with the library's defaults (``--cluster`` adds the
 large-cluster settings), runs the job over the landed tables and writes the
 returned rows as Parquet to ``--out``, which must not exist yet.  The same
-module works under
-``spark-submit``.
+module works under ``spark-submit``.
 """
 
 from __future__ import annotations
