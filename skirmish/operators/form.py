@@ -69,7 +69,7 @@ def _chunked(rows: DataFrame, chunk_seconds: int) -> DataFrame:
 
 
 def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
-                 chunk_seconds: int = WEEK) -> DataFrame:
+                 chunk_seconds: int = WEEK, keep_chunk: bool = False) -> DataFrame:
     """Per player row: ``_n_incl`` / ``<stat>_incl`` (count and sums of the
     player's rows at or before it, peers included) and ``_n_peer`` /
     ``<stat>_peer`` (count and sums of its peer group)."""
@@ -98,7 +98,7 @@ def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
     )
     joined = windowed.join(offsets, list(part))
     return joined.select(
-        *rows.columns,
+        *rows.columns, *(["_chunk"] if keep_chunk else []),
         (F.col("_n_off") + F.col("_n_run")).alias("_n_incl"),
         F.col("_n_peer"),
         *[(F.col(f"_{s}_off") + F.col(f"_{s}_run")).alias(f"{s}_incl") for s in stats],
@@ -123,6 +123,26 @@ def prior_form(rows: DataFrame, stats: Sequence[str] = STATS,
     )
 
 
+def prior_form_collapsed(rows: DataFrame, stats: Sequence[str] = STATS,
+                         chunk_seconds: int = WEEK) -> DataFrame:
+    """Prior form with identical rows collapsed into one row and a ``copies``
+    count.
+
+    Copies of a document are peers, so they sit in the same (player, chunk)
+    partition after the form's shuffle; grouping there needs no further
+    exchange and shrinks a massively repeated document to one row per player
+    before anything is shuffled by match.
+    """
+    keys = ["account_id", "_chunk", "match_id", "start_time", "is_radiant", "radiant_win"]
+    s = running_sums(rows, stats, chunk_seconds, keep_chunk=True)
+    n_prior = F.col("_n_incl") - F.col("_n_peer")
+    prior = s.where(n_prior > 0).select(
+        *keys,
+        *[_mean(F.col(f"{x}_incl") - F.col(f"{x}_peer"), n_prior).alias(f"{x}_avg") for x in stats])
+    cols = [*keys, *[f"{x}_avg" for x in stats]]
+    return prior.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).drop("_chunk")
+
+
 def current_form(rows: DataFrame, stats: Sequence[str] = STATS,
                  chunk_seconds: int = WEEK, keep: Sequence[str] | None = None) -> DataFrame:
     """Each player row with ``<stat>_avg`` over the player's rows up to and

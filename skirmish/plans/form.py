@@ -58,7 +58,8 @@ def match_lineup_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compute_match_features(spark: SparkSession, tables_dir: str,
                            strict: bool = False) -> DataFrame:
     """Match features computed from the landed documents, without writing them."""
-    return lu.match_features(prior_form_job(spark, tables_dir), strict=strict)
+    prior = fo.prior_form_collapsed(player_rows(spark, tables_dir))
+    return lu.match_features(prior, strict=strict, weight="copies")
 
 
 def match_features_job(spark: SparkSession, tables_dir: str,

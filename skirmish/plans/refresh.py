@@ -76,7 +76,7 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
         return _table(spark, features_dir).select(*FEATURE_COLUMNS)
     all_rows = fo.player_rows(_landed_until(docs, cutoff))
     if done is None or not exists(spark, features_dir):
-        full = lu.match_features(fo.prior_form(all_rows))
+        full = lu.match_features(fo.prior_form_collapsed(all_rows), weight="copies")
         write_by_key(_block(full), ["time_block"], features_dir, split_by=["match_id"])
     else:
         late = fo.player_rows(_landed_until(docs, cutoff).where(F.col("landed_at") > F.lit(done)))
@@ -84,7 +84,8 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
         players = join_small(all_rows, changed, "match_id", "left_semi").select(
             "account_id").distinct()
         history = join_small(all_rows, players, "account_id", "left_semi")
-        fresh = lu.match_features(fo.prior_form(history)).join(changed, "match_id", "left_semi")
+        fresh = lu.match_features(fo.prior_form_collapsed(history), weight="copies").join(
+            changed, "match_id", "left_semi")
         blocks = _block(all_rows.join(changed, "match_id", "left_semi")
                         .select("start_time")).select("time_block").distinct()
         old = _table(spark, features_dir).join(blocks, "time_block", "left_semi")

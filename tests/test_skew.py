@@ -55,3 +55,25 @@ def test_busy_player_history_is_windowed_in_many_tasks(spark):
     for i, r in enumerate(form):
         running += i % 7
         assert r.kills_avg == running / (i + 1)
+
+
+def test_massively_copied_document_moves_as_one_row_per_player(spark):
+    from compare import data_dir
+    from skirmish import schemas
+    from skirmish.operators import lineups as lu
+    from skirmish.sources.tables import read_table
+
+    docs = read_table(spark, data_dir("sf0.001"), "match_docs", schemas.MATCH_FORM)
+    hot = docs.where(F.size("players") == 10).orderBy(F.desc("start_time")).limit(1)
+    hot_id = hot.first().match_id
+    # 3,000 made-up copies of one stored document.
+    copies = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(3000))).alias("_x")).drop("_x")
+    heavy = docs.unionByName(copies)
+    collapsed = fo.prior_form_collapsed(fo.player_rows(heavy)).where(F.col("match_id") == hot_id)
+    assert collapsed.count() <= 10
+    assert collapsed.agg(F.max("copies")).first()[0] >= 3000
+    plain = fo.prior_form(fo.player_rows(heavy))
+    want = lu.match_features(plain)
+    got = lu.match_features(fo.prior_form_collapsed(fo.player_rows(heavy)), weight="copies")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert got.where(F.col("match_id") == hot_id).isEmpty()
