@@ -70,19 +70,27 @@ def _chunked(rows: DataFrame, chunk_seconds: int) -> DataFrame:
 
 def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
                  chunk_seconds: int = WEEK, keep_chunk: bool = False) -> DataFrame:
-    """Per player row: ``_n_incl`` / ``<stat>_incl`` (count and sums of the
-    player's rows at or before it, peers included) and ``_n_peer`` /
-    ``<stat>_peer`` (count and sums of its peer group)."""
+    """Per distinct player row, with ``_w`` its number of copies:
+    ``_n_incl`` / ``<stat>_incl`` (count and sums of the player's rows at or
+    before it, peers included) and ``_n_peer`` / ``<stat>_peer`` (count and
+    sums of its peer group).
+
+    The rows are shuffled once by (player, chunk); identical rows are then
+    collapsed where they sit, with no further exchange, so the windows run
+    over weighted rows and a document stored many times costs one row.
+    """
     r = _chunked(rows, chunk_seconds)
     part = ("account_id", "_chunk")
+    collapsed = r.repartition(*part).groupBy(*r.columns).agg(F.count(F.lit(1)).alias("_w"))
+    w = F.col("_w")
     running = Window.partitionBy(*part).orderBy(*ORDER)  # range frame: peers included
     peers = Window.partitionBy(*part, *ORDER)
-    windowed = r.select(
+    windowed = collapsed.select(
         "*",
-        F.count(F.lit(1)).over(running).alias("_n_run"),
-        F.count(F.lit(1)).over(peers).alias("_n_peer"),
-        *[F.sum(s).over(running).alias(f"_{s}_run") for s in stats],
-        *[F.sum(s).over(peers).alias(f"{s}_peer") for s in stats],
+        F.sum(w).over(running).alias("_n_run"),
+        F.sum(w).over(peers).alias("_n_peer"),
+        *[F.sum(F.col(s) * w).over(running).alias(f"_{s}_run") for s in stats],
+        *[F.sum(F.col(s) * w).over(peers).alias(f"{s}_peer") for s in stats],
     )
     # Totals of each player's earlier chunks: a map-side combined aggregate
     # to one row per player-chunk, prefix-summed per player.
@@ -98,7 +106,7 @@ def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
     )
     joined = windowed.join(offsets, list(part))
     return joined.select(
-        *rows.columns, *(["_chunk"] if keep_chunk else []),
+        *rows.columns, *(["_chunk"] if keep_chunk else []), "_w",
         (F.col("_n_off") + F.col("_n_run")).alias("_n_incl"),
         F.col("_n_peer"),
         *[(F.col(f"_{s}_off") + F.col(f"_{s}_run")).alias(f"{s}_incl") for s in stats],
@@ -106,6 +114,12 @@ def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
     )
 
 
+def _expand(df: DataFrame, weight: str = "_w") -> DataFrame:
+    """One row per copy again: a row with weight ``n`` becomes ``n`` rows."""
+    return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col(weight).cast("int"))))
+            .drop("_copy", weight))
+
+
 def _mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
@@ -117,10 +131,10 @@ def prior_form(rows: DataFrame, stats: Sequence[str] = STATS,
     keep = list(keep or ("match_id", "account_id", "start_time", "is_radiant", "radiant_win"))
     s = running_sums(rows, stats, chunk_seconds)
     n_prior = F.col("_n_incl") - F.col("_n_peer")
-    return s.where(n_prior > 0).select(
-        *keep,
+    return _expand(s.where(n_prior > 0).select(
+        *keep, "_w",
         *[_mean(F.col(f"{x}_incl") - F.col(f"{x}_peer"), n_prior).alias(f"{x}_avg") for x in stats],
-    )
+    ))
 
 
 def prior_form_collapsed(rows: DataFrame, stats: Sequence[str] = STATS,
@@ -137,10 +151,10 @@ def prior_form_collapsed(rows: DataFrame, stats: Sequence[str] = STATS,
     s = running_sums(rows, stats, chunk_seconds, keep_chunk=True)
     n_prior = F.col("_n_incl") - F.col("_n_peer")
     prior = s.where(n_prior > 0).select(
-        *keys,
+        *keys, "_w",
         *[_mean(F.col(f"{x}_incl") - F.col(f"{x}_peer"), n_prior).alias(f"{x}_avg") for x in stats])
     cols = [*keys, *[f"{x}_avg" for x in stats]]
-    return prior.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).drop("_chunk")
+    return prior.groupBy(*cols).agg(F.sum("_w").alias("copies")).drop("_chunk")
 
 
 def current_form(rows: DataFrame, stats: Sequence[str] = STATS,
@@ -149,8 +163,8 @@ def current_form(rows: DataFrame, stats: Sequence[str] = STATS,
     including it (peers included); no row is dropped."""
     keep = list(keep or ("match_id", "account_id", "start_time", "is_radiant"))
     s = running_sums(rows, stats, chunk_seconds)
-    return s.select(*keep, *[_mean(F.col(f"{x}_incl"), F.col("_n_incl")).alias(f"{x}_avg")
-                             for x in stats])
+    return _expand(s.select(*keep, "_w", *[_mean(F.col(f"{x}_incl"), F.col("_n_incl"))
+                                          .alias(f"{x}_avg") for x in stats]))
 
 
 def previous_stats(rows: DataFrame, stats: Sequence[str] = STATS,
