@@ -153,8 +153,11 @@ def prior_form_collapsed(rows: DataFrame, stats: Sequence[str] = STATS,
     prior = s.where(n_prior > 0).select(
         *keys, "_w",
         *[_mean(F.col(f"{x}_incl") - F.col(f"{x}_peer"), n_prior).alias(f"{x}_avg") for x in stats])
-    cols = [*keys, *[f"{x}_avg" for x in stats]]
-    return prior.groupBy(*cols).agg(F.sum("_w").alias("copies")).drop("_chunk")
+    # Peers share their averages, so the averages need not be grouping keys.
+    return (prior.groupBy(*keys)
+            .agg(F.sum("_w").alias("copies"),
+                 *[F.any_value(f"{x}_avg").alias(f"{x}_avg") for x in stats])
+            .select(*[k for k in keys if k != "_chunk"], *[f"{x}_avg" for x in stats], "copies"))
 
 
 def current_form(rows: DataFrame, stats: Sequence[str] = STATS,
