@@ -176,14 +176,17 @@ def previous_stats(rows: DataFrame, stats: Sequence[str] = STATS,
     row in ``(start_time, match_id)`` order, null for the first.
 
     Peers are ordered among themselves by all their columns so that the result
-    is deterministic.  The first row of a chunk takes the last row of the
-    player's latest earlier chunk.
+    is deterministic.  Identical rows are collapsed before the window (the
+    first copy lags the previous distinct row, each further copy lags its
+    twin), and the first row of a chunk takes the last row of the player's
+    latest earlier chunk.
     """
     r = _chunked(rows, chunk_seconds)
     part = ("account_id", "_chunk")
     order = [*ORDER, *stats, "radiant_win", "is_radiant"]
+    collapsed = r.repartition(*part).groupBy(*r.columns).agg(F.count(F.lit(1)).alias("_w"))
     w = Window.partitionBy(*part).orderBy(*order)
-    lagged = r.select("*", *[F.lag(s).over(w).alias(f"_{s}_lag") for s in stats])
+    lagged = collapsed.select("*", *[F.lag(s).over(w).alias(f"_{s}_lag") for s in stats])
     last = (r.groupBy(*part)
             .agg(F.max(F.struct(*order)).alias("_last"))
             .select("account_id", "_chunk",
@@ -191,9 +194,12 @@ def previous_stats(rows: DataFrame, stats: Sequence[str] = STATS,
     before = Window.partitionBy("account_id").orderBy("_chunk")
     carried = last.select("account_id", "_chunk",
                           *[F.lag(f"_{s}_last").over(before).alias(f"_{s}_carry") for s in stats])
-    return lagged.join(carried, list(part)).select(
+    joined = lagged.join(carried, list(part)).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_w").cast("int"))))
+    return joined.select(
         *rows.columns,
-        *[F.coalesce(F.col(f"_{s}_lag"), F.col(f"_{s}_carry")).alias(f"{s}_lag") for s in stats],
+        *[F.when(F.col("_copy") == 1, F.coalesce(F.col(f"_{s}_lag"), F.col(f"_{s}_carry")))
+          .otherwise(F.col(s)).alias(f"{s}_lag") for s in stats],
     )
 
 

@@ -40,6 +40,7 @@ def _brute_force(rows):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(row, min_size=1, max_size=40), st.sampled_from([50, 3600, fo.WEEK]))
 def test_form_matches_brute_force(spark, rows, chunk):
+    rows = rows + rows[: len(rows) // 2]  # copies of whole rows, as repeated documents give
     df = spark.createDataFrame(rows, "match_id long, start_time long, account_id long, "
                                      "kills long, deaths long, assists long, gold_per_min long, "
                                      "radiant_win boolean, is_radiant int")
@@ -50,6 +51,20 @@ def test_form_matches_brute_force(spark, rows, chunk):
                      .select(cols).collect())
     assert prior == want_prior
     assert current == want_current
+    lag = sorted((tuple(r) for r in fo.previous_stats(df, chunk_seconds=chunk).collect()), key=str)
+    assert lag == _brute_force_lag(rows)
+
+
+def _brute_force_lag(rows):
+    out = []
+    for player in {r[2] for r in rows}:
+        mine = sorted((r for r in rows if r[2] == player),
+                      key=lambda r: (r[1], r[0], r[3], r[4], r[5], r[6], r[7], r[8]))
+        prev = None
+        for r in mine:
+            out.append((*r, *(prev[3:7] if prev else (None,) * 4)))
+            prev = r
+    return sorted(out, key=str)
 
 
 text = st.text(alphabet=st.sampled_from(list('ab{}[]"\\:, é\n')), max_size=12)
