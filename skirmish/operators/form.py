@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skirmish.operators.joins import BROADCAST_ROWS, join_small
+from skirmish.operators.joins import BROADCAST_ROWS
 from skirmish.schemas import STATS
 
 ORDER = ("start_time", "match_id")
@@ -244,19 +244,24 @@ def latest_current_form(rows: DataFrame, stats: Sequence[str] = STATS,
         *[F.coalesce(F.sum(f"_{s}_chunk").over(earlier), F.lit(0)).alias(f"_{s}_off")
           for s in stats])
     last = per_chunk.where(F.col("_chunk") == F.col("_last")).drop("_last")
-    if players is not None and players <= BROADCAST_ROWS:
-        in_last = r.join(F.broadcast(last), list(part))
+    if players is None:
+        players = last.limit(BROADCAST_ROWS + 1).count()
+    if players <= BROADCAST_ROWS:
+        # Filtered where the rows are read, then shuffled once by (player, chunk).
+        in_last = r.join(F.broadcast(last), list(part)).repartition(*part)
     else:
-        in_last = join_small(r, last, list(part))
+        # The join itself shuffles both sides by (player, chunk).
+        in_last = r.join(last, list(part))
+    collapsed = in_last.groupBy(*in_last.columns).agg(F.count(F.lit(1)).alias("_w"))
     running = Window.partitionBy(*part).orderBy(*ORDER)
-    windowed = in_last.select(
-        "*", F.count(F.lit(1)).over(running).alias("_n_run"),
-        *[F.sum(s).over(running).alias(f"_{s}_run") for s in stats],
+    windowed = collapsed.select(
+        "*", F.sum("_w").over(running).alias("_n_run"),
+        *[F.sum(F.col(s) * F.col("_w")).over(running).alias(f"_{s}_run") for s in stats],
         F.max("start_time").over(Window.partitionBy(*part)).alias("_latest"))
     n = F.col("_n_off") + F.col("_n_run")
-    return windowed.where(F.col("start_time") == F.col("_latest")).select(
-        "account_id", "match_id", "start_time",
-        *[_mean(F.col(f"_{s}_off") + F.col(f"_{s}_run"), n).alias(f"{s}_avg") for s in stats])
+    return _expand(windowed.where(F.col("start_time") == F.col("_latest")).select(
+        "account_id", "match_id", "start_time", "_w",
+        *[_mean(F.col(f"_{s}_off") + F.col(f"_{s}_run"), n).alias(f"{s}_avg") for s in stats]))
 
 
 def latest_form_single(rows: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:

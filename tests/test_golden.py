@@ -104,3 +104,7 @@ def test_latest_form_from_last_chunk_equals_full_history(spark):
                                               keep=("account_id", "match_id", "start_time")))
         last = fo.latest_current_form(rows, chunk_seconds=chunk).select(full.columns)
         assert full.exceptAll(last).isEmpty() and last.exceptAll(full).isEmpty()
+        # Too many players to broadcast: the join shuffles instead.
+        wide = fo.latest_current_form(rows, chunk_seconds=chunk, players=10 ** 9)
+        wide = wide.select(full.columns)
+        assert full.exceptAll(wide).isEmpty() and wide.exceptAll(full).isEmpty()
