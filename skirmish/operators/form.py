@@ -18,7 +18,10 @@ into time chunks (``chunk_seconds``, a week by default).  Each chunk is
 windowed on its own, and the sums of all earlier chunks come from a small
 per-(player, chunk) table prefix-summed per player, then joined back on the
 key the big side is already partitioned by.  One shuffle of the player rows,
-no task larger than one player-week, and exact integer sums.
+no task larger than one player-week, and exact integer sums.  Right after
+that shuffle identical rows (copies of a document) are collapsed into one
+weighted row, with no further exchange, so windows never buffer the copies
+of a document that was stored many times.
 """
 
 from __future__ import annotations
