@@ -16,8 +16,9 @@ Scaling.  A running mean partitioned by player alone would put a very busy
 player's whole history into one task.  Here every player's history is cut
 into time chunks (``chunk_seconds``, a week by default).  Each chunk is
 windowed on its own, and the sums of all earlier chunks come from a small
-per-(player, chunk) table prefix-summed per player, then joined back on the
-key the big side is already partitioned by.  One shuffle of the player rows,
+per-(player, chunk) table, built from the same shuffle output and
+prefix-summed per player, then joined back on the key the big side is
+already partitioned by.  One shuffle of the player rows,
 no task larger than one player-week, and exact integer sums.  Right after
 that shuffle identical rows (copies of a document) are collapsed into one
 weighted row, with no further exchange, so windows never buffer the copies
@@ -58,8 +59,13 @@ def player_fields(exploded: DataFrame, stats: Sequence[str] = STATS) -> DataFram
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
-    """Drop rows with a null in any column, before any history is built."""
-    return rows.dropna(how="any")
+    """Drop rows with a null in any column, before any history is built.  The
+    test is spelled out per column so the optimizer knows every column is
+    set and adds no further null checks of its own."""
+    cond = None
+    for c in rows.columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return rows.where(cond)
 
 
 def player_rows(matches: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
@@ -68,7 +74,8 @@ def player_rows(matches: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
 
 
 def _chunked(rows: DataFrame, chunk_seconds: int) -> DataFrame:
-    return rows.withColumn("_chunk", F.floor(F.col("start_time") / F.lit(chunk_seconds)))
+    chunk = F.floor(F.col("start_time") / F.lit(chunk_seconds))
+    return rows.withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("long")))
 
 
 def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
@@ -95,10 +102,11 @@ def running_sums(rows: DataFrame, stats: Sequence[str] = STATS,
         *[F.sum(F.col(s) * w).over(running).alias(f"_{s}_run") for s in stats],
         *[F.sum(F.col(s) * w).over(peers).alias(f"{s}_peer") for s in stats],
     )
-    # Totals of each player's earlier chunks: a map-side combined aggregate
-    # to one row per player-chunk, prefix-summed per player.
-    chunk_totals = r.groupBy(*part).agg(F.count(F.lit(1)).alias("_n_chunk"),
-                                        *[F.sum(s).alias(f"_{s}_chunk") for s in stats])
+    # Totals of each player's earlier chunks: one row per player-chunk from
+    # the same collapsed rows (the exchange above is shared, the table is not
+    # read twice), prefix-summed per player.
+    chunk_totals = collapsed.groupBy(*part).agg(
+        F.sum(w).alias("_n_chunk"), *[F.sum(F.col(s) * w).alias(f"_{s}_chunk") for s in stats])
     earlier = Window.partitionBy("account_id").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = chunk_totals.select(
