@@ -198,7 +198,7 @@ def previous_stats(rows: DataFrame, stats: Sequence[str] = STATS,
     collapsed = r.repartition(*part).groupBy(*r.columns).agg(F.count(F.lit(1)).alias("_w"))
     w = Window.partitionBy(*part).orderBy(*order)
     lagged = collapsed.select("*", *[F.lag(s).over(w).alias(f"_{s}_lag") for s in stats])
-    last = (r.groupBy(*part)
+    last = (collapsed.groupBy(*part)
             .agg(F.max(F.struct(*order)).alias("_last"))
             .select("account_id", "_chunk",
                     *[F.col("_last").getField(s).alias(f"_{s}_last") for s in stats]))
