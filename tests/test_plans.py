@@ -70,3 +70,11 @@ def test_changing_a_match_never_changes_its_own_or_earlier_form(spark):
     after = fo.prior_form(fo.player_rows(changed)).where(
         F.col("start_time") <= pick.start_time)
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def test_form_reads_the_documents_once(spark):
+    df = form.compute_match_features(spark, data_dir("sf0.01"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
