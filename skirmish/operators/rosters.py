@@ -41,15 +41,16 @@ def distinct_matchups(matchups: DataFrame) -> DataFrame:
 
 def matchup_sides(matchups: DataFrame, rosters: DataFrame) -> DataFrame:
     """Both rosters of each matchup stacked and tagged by side (1 Radiant,
-    0 Dire); a player on both rosters appears twice."""
+    0 Dire); a player on both rosters appears twice.  Each matchup's two team
+    ids are stacked first, so the rosters are joined once."""
     m = distinct_matchups(matchups).where(
         F.col("radiant_team_id").isNotNull() & F.col("dire_team_id").isNotNull())
-    r = rosters.select("team_id", "account_id")
-    radiant = m.join(r, m.radiant_team_id == r.team_id).select(
-        "matchup_id", F.lit(1).alias("is_radiant"), "account_id")
-    dire = m.join(r, m.dire_team_id == r.team_id).select(
-        "matchup_id", F.lit(0).alias("is_radiant"), "account_id")
-    return radiant.unionByName(dire)
+    teams = m.select("matchup_id", F.explode(F.array(
+        F.struct(F.lit(1).alias("is_radiant"), F.col("radiant_team_id").alias("team_id")),
+        F.struct(F.lit(0).alias("is_radiant"), F.col("dire_team_id").alias("team_id")),
+    )).alias("side")).select("matchup_id", "side.is_radiant", "side.team_id")
+    return teams.join(rosters.select("team_id", "account_id"), "team_id").select(
+        "matchup_id", "is_radiant", "account_id")
 
 
 def _rostered(rows: DataFrame, sides: DataFrame) -> tuple[DataFrame, int]:
