@@ -93,7 +93,7 @@ def sweep_progress(public: DataFrame, docs: DataFrame, cursor: DataFrame,
     """Per swept band: distinct listed matches, distinct landed documents
     and landed copies (repeats included)."""
     grid = sweep_grid(cursor, start)
-    listed = (public.where(F.col("avg_mmr").isNotNull())
+    listed = (public.where(F.col("avg_mmr") >= start)
               .groupBy(F.col("avg_mmr").alias("band_from"))
               .agg(F.countDistinct("match_id").alias("listed")))
     lo, hi = band_of_path(F.col("path"))
@@ -113,7 +113,8 @@ def missing_public_documents(public: DataFrame, docs: DataFrame, cursor: DataFra
                              start: int = SWEEP_START) -> DataFrame:
     """Listed matches of already swept bands with no complete landed document."""
     edge = cursor_start(cursor, start)
-    rated = public.where(F.col("avg_mmr").isNotNull())
+    # The swept range always starts at ``start``; that bound reaches the scan.
+    rated = public.where(F.col("avg_mmr") >= start)
     listed_in_sweep = rated.join(F.broadcast(edge), (F.col("avg_mmr") >= start)
                                  & (F.col("avg_mmr") < F.col("mmr_from")), "left_semi")
     per_match = listed_in_sweep.groupBy("match_id").agg(F.max("avg_mmr").alias("avg_mmr"))
