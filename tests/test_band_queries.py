@@ -174,3 +174,27 @@ def test_resume_band_sweep_after_a_stop(spark, scratch):
     rest = bands.resume_band_sweep(spark, public, cursor, scratch, bands_per_step=250)
     assert first.where("band_from >= 7000").isEmpty() and rest.where("band_from < 7000").isEmpty()
     assert_same_rows(first.unionByName(rest), duck(tables), bands_sql.RESUME_BAND_SWEEP_SQL)
+
+
+def test_sweep_reports_follow_the_stored_cursor(spark):
+    import datetime as dt
+
+    from skirmish.operators.bands import missing_public_documents, sweep_progress
+
+    public = spark.createDataFrame(
+        [(1, 5999), (2, 6000), (3, 9000), (4, 9200), (4, 9200), (5, None), (6, 9600)],
+        "match_id long, avg_mmr int")
+    cursor = spark.createDataFrame([(9500, 9501, dt.datetime(2026, 1, 1))],
+                                   "mmr_from int, mmr_to int, created_date timestamp")
+    docs = spark.createDataFrame([("x/from9000to9001", 3), ("x/from9000to9001", 3)],
+                                 "path string, match_id long")
+    progress = {r.band_from: (r.listed, r.landed, r.copies)
+                for r in sweep_progress(public, docs, cursor).collect()}
+    assert len(progress) == 3500 and min(progress) == 6000 and max(progress) == 9499
+    assert progress[6000] == (1, 0, 0) and progress[9000] == (1, 1, 2)
+    assert progress[9200] == (1, 0, 0)
+    missing = sorted(r.match_id for r in missing_public_documents(public, docs, cursor).collect())
+    assert missing == [2, 4]
+    empty = spark.createDataFrame([], cursor.schema)
+    assert sweep_progress(public, docs, empty).count() == 0
+    assert missing_public_documents(public, docs, empty).count() == 0
