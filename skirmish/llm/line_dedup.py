@@ -1,6 +1,6 @@
 """Removes lines that an earlier document, or the same one, already holds.
 
-Lines are compared by their words, without regard to case or spacing.  A line
+Lines are compared by their words, which spaces separate, without regard to case.  A line
 repeats an earlier one if it is equal, or, from NEAR_WORDS words on, if one
 word replaced, added or left out makes it equal.  Each such line emits hashed
 keys for all its variants with one word left out.  Lines meet where their keys
@@ -31,10 +31,13 @@ _AT = ["doc_id", "pos"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, pos and words of every line of documents (doc_id, text) that is long enough."""
-    words = F.filter(F.split(F.lower("line"), r"[ \t-\r]+"), lambda w: w != "")
-    return (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .select(*_AT, words.alias("words")).where(F.size("words") >= MIN_WORDS))
+    """doc_id, pos and text of every line of documents (doc_id, text)."""
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+
+
+def _with_words(lines: DataFrame) -> DataFrame:
+    """The words of each line instead of its text."""
+    return lines.withColumn("words", F.array_remove(F.split(F.lower("line"), " "), "")).drop("line")
 
 
 def _halves(words: Column) -> Column:
@@ -79,8 +82,8 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id and pos (from 0) of every line of ``docs`` (doc_id, text) that repeats an earlier one."""
     at = F.struct(*_AT)
-    hashed = stored(spark, _lines(docs).select(
-        *_AT, F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), F.reverse("words")).alias("h2"),
+    hashed = stored(spark, _with_words(_lines(docs)).where(F.size("words") >= MIN_WORDS).select(
+        *_AT, F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
         _halves(F.col("words")).alias("halves")), "lines")
     texts = stored(spark, hashed.groupBy("h1", "h2").agg(
         F.min(at).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "distinct-lines")
@@ -90,9 +93,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     halves = texts.where("halves IS NOT NULL").select("first", F.explode(F.array_distinct("halves")).alias("half"))
     met = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b").select("half")
     close = stored(spark, halves.join(met, "half").select("first.*").distinct(), "close-lines")
-    lines = stored(spark, join_small(_lines(docs), close, _AT).dropDuplicates(_AT), "close-words")
+    lines = stored(spark, _with_words(join_small(_lines(docs), close, _AT)).dropDuplicates(_AT), "close-words")
 
-    keys = lines.select(at.alias("at"), F.explode(_variants(F.col("words"))).alias("v")).select("at", "v.*")
+    keys = stored(spark, lines.select(at.alias("at"), F.explode(_variants(F.col("words"))).alias("v"))
+                  .select("at", "v.*"), "variants")
     of = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("at")))
     firsts = keys.groupBy("key").agg(F.count("*").alias("n"), of("r").alias("r"), of("l").alias("l"),
                                      of("w").alias("w")).where("n > 1").drop("n")
