@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder of landed tables")
     run.add_argument("--out", required=True, help="folder for the result (Parquet)")
+    run.add_argument("--state", default=None,
+                     help="folder that keeps the job's tables or model between runs")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     run.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
     args = parser.parse_args(argv)
@@ -55,7 +57,12 @@ def main(argv: list[str] | None = None) -> int:
     from skirmish.session import build_session
 
     spark = build_session(args.master, f"skirmish-{args.job}", cluster=args.cluster)
-    registry[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    job = registry[args.job]
+    if args.state and len(inspect.signature(job).parameters) < 3:
+        print(f"{args.job} keeps no state", file=sys.stderr)
+        return 2
+    state = [args.state] if args.state else []
+    job(spark, args.tables, *state).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -78,8 +78,9 @@ def unreadable_tails(split: DataFrame) -> DataFrame:
 def sweep_grid(cursor: DataFrame, start: int = SWEEP_START) -> DataFrame:
     """Every swept width-1 band, ``start <= c < mmr_from`` of the cursor."""
     first = cursor.agg(F.max_by("mmr_from", "created_date").alias("mmr_from"))
-    return first.select(F.explode(F.sequence(F.lit(start), F.col("mmr_from") - 1)).alias("band_from")) \
-        .where(F.col("band_from") >= start)
+    # A sequence whose end lies before its start would count down.
+    return first.where(F.col("mmr_from") > start).select(
+        F.explode(F.sequence(F.lit(start), F.col("mmr_from") - 1)).alias("band_from"))
 
 
 def cursor_start(cursor: DataFrame, start: int = SWEEP_START) -> DataFrame:

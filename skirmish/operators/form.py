@@ -287,3 +287,38 @@ def latest_form_single(rows: DataFrame, stats: Sequence[str] = STATS) -> DataFra
                       F.col("_latest").getField("match_id").alias("match_id"),
                       F.col("_latest").getField("start_time").alias("start_time"),
                       *[f"{s}_avg" for s in stats])
+
+
+def form_drift(rows: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
+    """Each player's averages before and including their latest match, and the change.
+
+    Rows are summed per player and match, then per player, so no history is
+    sorted or gathered.  Players with a single match have no change to report.
+    """
+    matches = rows.groupBy("account_id", "start_time", "match_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(s).alias(s) for s in stats])
+    players = matches.groupBy("account_id").agg(
+        F.max(F.struct("start_time", "match_id", "n", *stats)).alias("last"),
+        F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in stats]).where(F.col("n") > F.col("last.n"))
+    measures = []
+    for s in stats:
+        before = (F.col(s) - F.col(f"last.{s}")) / (F.col("n") - F.col("last.n"))
+        now = F.col(s) / F.col("n")
+        measures += [before.alias(f"{s}_prior"), now.alias(f"{s}_current"), (now - before).alias(f"{s}_change")]
+    return players.select("account_id", "last.match_id", "last.start_time", *measures)
+
+
+def side_form(prior: DataFrame, teams: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
+    """Mean prior form of every side with exactly five players, with its team.
+
+    ``teams`` holds match_id and both team ids, once per stored document; the
+    largest id counts where documents disagree.
+    """
+    side = ["match_id", "start_time", "is_radiant"]
+    averages = [f"{s}_avg" for s in stats]
+    players = prior.groupBy(*side, "account_id").agg(*[F.max(a).alias(a) for a in averages])
+    sides = players.groupBy(*side).agg(F.count(F.lit(1)).alias("n"), *[F.avg(a).alias(a) for a in averages]) \
+        .where("n = 5")
+    ids = teams.groupBy("match_id").agg(F.max("radiant_team_id").alias("r"), F.max("dire_team_id").alias("d"))
+    team = F.when(F.col("is_radiant") == 1, F.col("r")).otherwise(F.col("d"))
+    return sides.join(ids, "match_id", "left").select(*side, team.alias("team_id"), *averages)

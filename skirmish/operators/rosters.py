@@ -125,3 +125,26 @@ def new_team_ids(snapshots: DataFrame) -> DataFrame:
 def members_of_teams(members: DataFrame, team_ids: DataFrame) -> DataFrame:
     """The member lists of the given teams (each row once)."""
     return members.join(team_ids.select("team_id").distinct(), "team_id", "left_semi")
+
+
+def head_to_head(matchups: DataFrame, listings: DataFrame) -> DataFrame:
+    """Earlier results between the two teams of each matchup.
+
+    ``listings`` are listed matches with both teams, the winner's side and the
+    start time; a match listed several times counts once per reported winner.
+    """
+    won = F.col("radiant_win")
+    results = listings.where((F.col("radiant_team_id") != F.col("dire_team_id")) & won.isNotNull()
+                             & F.col("match_id").isNotNull()).select(
+        "match_id", F.when(won, F.col("radiant_team_id")).otherwise(F.col("dire_team_id")).alias("winner"),
+        F.when(won, F.col("dire_team_id")).otherwise(F.col("radiant_team_id")).alias("loser"), "start_time")
+    pairs = (results.groupBy("match_id", "winner", "loser").agg(F.max("start_time").alias("start_time"))
+             .groupBy("winner", "loser").agg(F.count(F.lit(1)).alias("wins"), F.max("start_time").alias("last")))
+    upcoming = matchups.select("matchup_id", "radiant_team_id", "dire_team_id").dropDuplicates(["matchup_id"])
+    r, d = pairs.alias("r"), pairs.alias("d")
+    return (upcoming.alias("m")
+            .join(r, (F.col("r.winner") == F.col("m.radiant_team_id")) & (F.col("r.loser") == F.col("m.dire_team_id")), "left")
+            .join(d, (F.col("d.winner") == F.col("m.dire_team_id")) & (F.col("d.loser") == F.col("m.radiant_team_id")), "left")
+            .select("matchup_id", F.coalesce("r.wins", F.lit(0)).alias("radiant_team_wins"),
+                    F.coalesce("d.wins", F.lit(0)).alias("dire_team_wins"),
+                    F.greatest("r.last", "d.last").alias("last_met")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,13 @@ def public_missing_documents_job(spark: SparkSession, tables_dir: str) -> DataFr
                                        _cursor(spark, tables_dir))
 
 
+def stage_rows(spark: SparkSession, rows: DataFrame, runs_dir: str) -> DataFrame:
+    """Rows that depend on a table about to be replaced, written to a new folder first."""
+    staged = f"{runs_dir}/{uuid.uuid4().hex[:12]}"
+    write_stage(rows, staged)
+    return spark.read.schema(rows.schema).parquet(staged)
+
+
 def band_public_matches(spark: SparkSession, public: DataFrame, dumps: DataFrame,
                         out_dir: str) -> DataFrame:
     """Write one JSON-lines folder of documents per rating band, each band
@@ -95,8 +104,13 @@ def band_public_matches(spark: SparkSession, public: DataFrame, dumps: DataFrame
     banded = bd.band_documents(public, docs)
     out = banded.select("band", "avg_mmr",
                         *[F.col("doc").getField(c).alias(c) for c in _DOC_FIELDS])
+    if exists(spark, out_dir):
+        # Bands that lost their last match are overwritten with an empty row.
+        before = spark.read.schema(out.schema).json(out_dir).select("band").distinct()
+        emptied = before.join(out.select("band").distinct(), "band", "left_anti")
+        out = stage_rows(spark, out.unionByName(emptied, allowMissingColumns=True), f"{out_dir}_runs")
     write_json_by_key(out, ["band"], out_dir, split_by=[F.desc("avg_mmr"), "match_id"])
-    written = spark.read.schema(out.schema).json(out_dir)
+    written = spark.read.schema(out.schema).json(out_dir).where("match_id IS NOT NULL")
     return written.select("band", "match_id", "avg_mmr", "start_time")
 
 

@@ -16,7 +16,7 @@ from skirmish.operators import splits
 from skirmish.schemas import STATS
 from skirmish.session import run_dir
 from skirmish.sources.sinks import write_stage
-from skirmish.sources.tables import match_docs
+from skirmish.sources.tables import match_docs, read_table
 
 
 def player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +120,14 @@ def conflicting_match_outcomes_job(spark: SparkSession, tables_dir: str) -> Data
         F.count(F.when(F.col("radiant_win"), 1)).alias("true_rows"),
         F.count(F.when(~F.col("radiant_win"), 1)).alias("false_rows"))
     return counts.where((F.col("true_rows") > 0) & (F.col("false_rows") > 0))
+
+
+def player_form_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each player's latest match moved their averages."""
+    return fo.form_drift(player_rows(spark, tables_dir))
+
+
+def team_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean prior form of the five players of each side of a match."""
+    teams = read_table(spark, tables_dir, "match_docs").select("match_id", "radiant_team_id", "dire_team_id")
+    return fo.side_form(prior_form_job(spark, tables_dir), teams)

@@ -115,3 +115,11 @@ def refresh_rosters_job(spark: SparkSession, tables_dir: str,
     store_dir = store_dir or run_dir(spark, "roster_store")
     return refresh_rosters(spark, read_table(spark, tables_dir, "team_snapshots"),
                            _members(spark, tables_dir), store_dir)
+
+
+def matchup_head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the teams of each upcoming matchup have met, and who won."""
+    columns = ["match_id", "radiant_team_id", "dire_team_id", "radiant_win", "start_time"]
+    listed = read_table(spark, tables_dir, "match_index").select(*columns).union(
+        read_table(spark, tables_dir, "match_listings").select(*columns))
+    return ro.head_to_head(read_table(spark, tables_dir, "matchups"), listed)

@@ -80,7 +80,8 @@ def shared_dir(spark: SparkSession) -> str:
     of an executor.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting itself, not Spark's folder below it, which is another one in every session.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -90,7 +91,7 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="skirmish-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
-    return sc.getCheckpointDir().rstrip("/")
+    return local
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -22,6 +22,9 @@ from skirmish.session import exists
 BATCH = "batch_id"
 # Files per micro-batch: bounds a batch when a large backlog has landed.
 FILES_PER_BATCH = 64
+# Spark skips files much older than the newest one it has seen.  Restored and
+# backfilled files keep their old times, so no age counts as too old.
+MAX_FILE_AGE = "36500d"
 
 
 def _run(query_writer, checkpoint_dir: str) -> None:
@@ -34,7 +37,7 @@ def _run(query_writer, checkpoint_dir: str) -> None:
 
 def _stream(spark: SparkSession, staging_dir: str, schema: T.StructType,
             files_per_batch: int | None, clean: bool = False) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if clean:
