@@ -111,29 +111,34 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return equal.union(near).distinct()
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated lines cut out of ``text``, and ``lines_removed``."""
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, columns: list[str], doc_id: str = "doc_id",
+                        text: str = "text") -> DataFrame:
+    """Every document's ``columns`` as the struct ``row``, the text ``left``
+    without repeated lines, and ``lines_removed``."""
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    gone = stored(spark, repeated_lines(spark, narrow).groupBy("doc_id").agg(F.collect_set("pos").alias("_gone")),
-                  "repeated-lines").withColumnRenamed("doc_id", "_id")
-    removed = gone.agg(F.sum(F.size("_gone"))).first()[0] or 0
+    gone = stored(spark, repeated_lines(spark, narrow).groupBy("doc_id").agg(F.collect_set("pos").alias("gone")),
+                  "repeated-lines")
+    removed = gone.agg(F.sum(F.size("gone"))).first()[0] or 0
     gone = F.broadcast(gone) if removed <= BROADCAST_LINES else gone
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return (docs.join(gone, docs[doc_id] == gone["_id"], "left")
-            .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rest))
-            .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("_id", "_gone"))
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    packed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct(*columns).alias("row"))
+    return packed.join(gone, "doc_id", "left").select(
+        "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest).alias("left"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"))
 
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their repeated lines; those with nothing else go."""
-    left = drop_repeated_lines(spark, docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    counted = F.when(F.col("lines_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
+    found = drop_repeated_lines(spark, docs, docs.columns).where(
+        (F.col("lines_removed") == 0) | F.col("left").rlike(r"[^ \t-\r]"))
+    row = F.col("row").withField("text", F.col("left"))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+        count = F.when(F.col("lines_removed") == 0, F.col("row.n_chars")).otherwise(F.length("left"))
+        row = row.withField("n_chars", count.cast(docs.schema["n_chars"].dataType))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of ``documents`` with the text that is left and how many lines were removed."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text")
-    return drop_repeated_lines(spark, docs)
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    return drop_repeated_lines(spark, docs, ["doc_id"]).select("row.doc_id", F.col("left").alias("text"), "lines_removed")

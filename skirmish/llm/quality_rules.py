@@ -107,8 +107,8 @@ def rejected_hosts(judged: DataFrame, host: str, failed: str,
 
 def judge_documents(spark: SparkSession, docs: DataFrame, columns: list[str], text: str = "text",
                     host: str = "source", max_host_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
-    """``columns`` of every document, with ``measures`` (see
-    :func:`measure_text`), ``base_failed`` and ``kept``.
+    """Every document's ``columns`` as the struct ``row``, with ``measures``
+    (see :func:`measure_text`), ``base_failed`` and ``kept``.
 
     The measured rows are written once to the session's shared folder, so that
     counting failures per host and joining the verdicts back read the texts once.
@@ -124,17 +124,17 @@ def judge_documents(spark: SparkSession, docs: DataFrame, columns: list[str], te
     judged = spark.read.parquet(path)
     hosts = rejected_hosts(judged, "host", "failed", max_host_rate)
     return (judged.join(hosts, "host", "left")
-            .select("row.*", "measures", "base_failed",
+            .select("row", "measures", "base_failed",
                     (~F.col("failed") & F.col("failure_rate").isNull()).alias("kept")))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the rules and their hosts' verdicts keep, unchanged."""
-    return judge_documents(spark, docs, docs.columns).where("kept").select(*docs.columns)
+    return judge_documents(spark, docs, docs.columns).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures and verdict of every document of the ``documents`` table."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     return judge_documents(spark, docs, ["doc_id"]).select(
-        "doc_id", *(F.col("measures")[c].alias(c) for c in _MEASURES), "base_failed", "kept")
+        "row.doc_id", *(F.col("measures")[c].alias(c) for c in _MEASURES), "base_failed", "kept")
