@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skirmish.operators.joins import join_small
 from skirmish.session import run_dir
 from skirmish.sources.tables import table_path
 
@@ -24,6 +25,8 @@ MAX_REPEATED_PERCENT = 50
 # Symbols per hundred characters of words.
 MAX_SYMBOL_PERCENT = 10
 MAX_HOST_FAILURE_RATE = 0.8
+# Rejected hosts are broadcast up to this many, else joined by a shuffle.
+BROADCAST_HOSTS = 200_000
 
 _SPACE = r"[ \t-\r]+"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -123,7 +126,8 @@ def judge_documents(spark: SparkSession, docs: DataFrame, columns: list[str], te
      .withColumn("base_failed", failed).withColumn("failed", failed | noisy).write.parquet(path))
     judged = spark.read.parquet(path)
     hosts = rejected_hosts(judged, "host", "failed", max_host_rate)
-    return (judged.join(hosts, "host", "left")
+    # Few hosts fail as a whole, so documents seldom have to move to their verdicts.
+    return (join_small(judged, hosts, "host", "left", BROADCAST_HOSTS)
             .select("row", "measures", "base_failed",
                     (~F.col("failed") & F.col("failure_rate").isNull()).alias("kept")))
 
