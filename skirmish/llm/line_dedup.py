@@ -28,6 +28,7 @@ NEAR_WORDS = 8
 BROADCAST_LINES = 1_000_000
 
 _AT = ["doc_id", "pos"]
+_HALVES = ["first_half", "last_half", "shorter_first_half", "shorter_last_half"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -40,16 +41,23 @@ def _with_words(lines: DataFrame) -> DataFrame:
     return lines.withColumn("words", F.array_remove(F.split(F.lower("line"), " "), "")).drop("line")
 
 
-def _halves(words: Column) -> Column:
+def _place() -> Column:
+    """One number that orders lines by document, then by place in the text.
+    Numbers, unlike structs, are aggregated without sorting."""
+    return F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col("pos").cast("decimal(11,0)")
+
+
+def _halves(words: Column) -> list[Column]:
     """Keys of a line's first and last half, once for its own length and once
-    for a line that is one word shorter."""
+    for a line that is one word shorter; null for short lines."""
     def pair(size: Column) -> list[Column]:
         half = F.floor(size / 2).cast("int")
         return [F.xxhash64(F.lit("first"), size, F.slice(words, F.lit(1), half)),
                 F.xxhash64(F.lit("last"), size, F.slice(words, half - size, size - half))]
 
     size = F.size(words)
-    return F.when(size >= NEAR_WORDS, F.array(*pair(size), *pair(size - 1)))
+    keys = [*pair(size), *pair(size - 1)]
+    return [F.when(size >= NEAR_WORDS, key).alias(name) for key, name in zip(keys, _HALVES, strict=True)]
 
 
 def _variants(words: Column) -> Column:
@@ -81,31 +89,35 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id and pos (from 0) of every line of ``docs`` (doc_id, text) that repeats an earlier one."""
-    at = F.struct(*_AT)
     hashed = stored(spark, _with_words(_lines(docs)).where(F.size("words") >= MIN_WORDS).select(
-        *_AT, F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-        _halves(F.col("words")).alias("halves")), "lines")
+        *_AT, _place().alias("place"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
+        *_halves(F.col("words"))), "lines")
     texts = stored(spark, hashed.groupBy("h1", "h2").agg(
-        F.min(at).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "distinct-lines")
-    equal = (hashed.drop("halves").join(texts.where("n > 1").select("h1", "h2", "first"), ["h1", "h2"])
-             .where(at != F.col("first")).select(*_AT))
+        F.min("place").alias("first"), F.count("*").alias("n"), *(F.max(h).alias(h) for h in _HALVES)), "distinct-lines")
+    equal = (hashed.join(texts.where("n > 1").select("h1", "h2", "first"), ["h1", "h2"])
+             .where("place <> first").select(*_AT))
 
-    halves = texts.where("halves IS NOT NULL").select("first", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = texts.where(F.col(_HALVES[0]).isNotNull()).select(
+        "first", F.explode(F.array_distinct(F.array(*_HALVES))).alias("half"))
     met = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b").select("half")
-    close = stored(spark, halves.join(met, "half").select("first.*").distinct(), "close-lines")
-    lines = stored(spark, _with_words(join_small(_lines(docs), close, _AT)).dropDuplicates(_AT), "close-words")
-
-    keys = stored(spark, lines.select(at.alias("at"), F.explode(_variants(F.col("words"))).alias("v"))
-                  .select("at", "v.*"), "variants")
-    of = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("at")))
+    pos = F.col("first") % F.lit(1 << 32).cast("decimal(11,0)")
+    pos = F.when(pos < 0, pos + (1 << 32)).otherwise(pos)
+    close = stored(spark, halves.join(met, "half").select("first").distinct().select(
+        ((F.col("first") - pos) / (1 << 32)).cast("long").alias("doc_id"), pos.cast("int").alias("pos")), "close-lines")
+    lines = stored(spark, _with_words(join_small(_lines(docs), close, _AT)).dropDuplicates(_AT)
+                   .withColumn("place", _place()), "close-words")
+
+    keys = stored(spark, lines.select("place", F.explode(_variants(F.col("words"))).alias("v"))
+                  .select("place", "v.*"), "variants")
+    of = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("place")))
     firsts = keys.groupBy("key").agg(F.count("*").alias("n"), of("r").alias("r"), of("l").alias("l"),
                                      of("w").alias("w")).where("n > 1").drop("n")
     # Whole lines match those that have a word more, and the other way round.
     earliest = F.when(F.col("kind") == "r", F.col("r")).when(F.col("kind") == "l", F.col("w")).otherwise(F.col("l"))
-    pairs = (keys.join(firsts, "key").withColumn("earlier", earliest).where("earlier < at")
-             .select("at.*", "earlier").distinct())
-    earlier = lines.select(at.alias("earlier"), F.col("words").alias("other"))
-    near = (pairs.join(lines, _AT).join(earlier, "earlier")
+    pairs = (keys.join(firsts, "key").withColumn("earlier", earliest).where("earlier < place")
+             .select("place", "earlier").distinct())
+    earlier = lines.select(F.col("place").alias("earlier"), F.col("words").alias("other"))
+    near = (pairs.join(lines, "place").join(earlier, "earlier")
             .where(_within_one_edit(F.col("words"), F.col("other"))).select(*_AT))
     # Copies of a line that is itself dropped are dropped as equal lines already.
     return equal.union(near).distinct()
