@@ -106,6 +106,15 @@ def test_planted_items_and_passages_are_found(spark):
     assert {tuple(r) for r in found} == {(1, 120, 210, 0, 0), (4, 40, 100, 2, 30)}
 
 
+def test_a_passage_of_frequent_lines_is_found(spark):
+    # The lines of the passage first occur apart, in documents that share nothing longer.
+    lines = [prose(60 + i, 20) for i in range(3)]
+    texts = [" ".join(prose(70 + i, 40) + line + prose(80 + i, 40)) for i, line in enumerate(lines * 4)]
+    texts += [" ".join(prose(90 + i, 30) + sum(lines, []) + prose(95 + i, 30)) for i in range(2)]
+    found = passages.repeated_passages(spark, frame(spark, texts)).collect()
+    assert {tuple(r) for r in found} == {(13, 30, 90, 12, 30)}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u", ""), (5, "u", "\r\n\r\nx")]
     index = warc.write_archives(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), scratch)
