@@ -115,6 +115,22 @@ def test_a_passage_of_frequent_lines_is_found(spark):
     assert {tuple(r) for r in found} == {(13, 30, 90, 12, 30)}
 
 
+def test_passages_with_a_changed_word_match_brute_force(spark):
+    texts, expected = [], set()
+    for size in (50, 57, 64, 75):
+        for at in range(0, size, 7):
+            words = prose(1000 * size + at, size)
+            changed = [*words[:at], "changed", *words[at + 1:]]
+            a, b = ([tuple(x[i:i + 5]) for i in range(size - 4)] for x in (words, changed))
+            if 5 * len(set(a) & set(b)) >= 4 * len(b):
+                expected.add(len(texts) + 1)
+            texts += [" ".join(prose(len(texts) + k, 30) + x + prose(len(texts) + k + 500, 30))
+                      for k, x in enumerate((words, changed))]
+    found = passages.repeated_passages(spark, frame(spark, texts)).collect()
+    assert expected == set(range(1, len(texts), 2))
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i - 1) for i in expected}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u", ""), (5, "u", "\r\n\r\nx")]
     index = warc.write_archives(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), scratch)
