@@ -13,7 +13,8 @@ about as often as they share members.
    pairs connect classes into loose groups.
 4. Inside a loose group, links are decided on the full sets.
 
-A pair of 0.85 similarity shares no band with a chance below 1e-10.  Large
+A pair of 0.85 similarity shares no band with a chance below 1e-10, one of 0.8
+below 1e-7.  Large
 buckets and groups are cut into blocks that are compared pairwise, so no task
 holds more than two blocks, and only the links that connect a block are kept.
 
@@ -37,6 +38,8 @@ from skirmish.operators.joins import join_small
 from skirmish.sources.tables import table_path
 
 MIN_PERCENT = 85
+# Of near-duplicates from this similarity on, a corpus keeps one.
+KEEP_ONE_PERCENT = 80
 REGISTERS, BAND = 128, 4
 BASE, RATE = 1.001, 20.0
 LOOSE = 0.65
@@ -225,7 +228,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that have a near-duplicate of smaller id in their group."""
-    found = near_duplicates(spark, docs)
+    found = near_duplicates(spark, docs, min_percent=KEEP_ONE_PERCENT)
     dropped = stored(spark, found.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
     return join_small(docs, dropped, "doc_id", "left_anti")
 

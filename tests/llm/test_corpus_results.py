@@ -56,6 +56,14 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_of_each_is_kept_from_four_fifths_similarity(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join("new" if i in changed else w for i, w in enumerate(words)) for changed in ((), (30, 60), (20, 40, 60))]
+    assert [round(len(shingles(texts[0]) & shingles(t)) / len(shingles(texts[0]) | shingles(t)), 2) for t in texts] == [1, 0.81, 0.73]
+    kept = near_duplicates.keep_one_of_each(spark, frame(spark, texts), "").collect()
+    assert {r.doc_id for r in kept} == {0, 2}
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(200), 200)
     edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)) + [(300, 301)], "a long, b long")
