@@ -1,6 +1,6 @@
 """Removes lines that an earlier document, or the same one, already holds.
 
-Lines are compared by their words, which spaces separate, without regard to case.  A line
+Lines are compared by their words, which white space separates, without regard to case.  A line
 repeats an earlier one if it is equal, or, from NEAR_WORDS words on, if one
 word replaced, added or left out makes it equal.  Each such line emits hashed
 keys for all its variants with one word left out.  Lines meet where their keys
@@ -9,7 +9,8 @@ lines confirm the match.  Variants are only made of lines that share their
 first or last half with another line, as every line within one edit does.
 
 Earlier means a smaller document id, then a higher place in the text.  Lines
-of fewer than MIN_WORDS words stay.  Null texts stay null.  Documents without
+of a single word shorter than MIN_BYTES stay; longer ones may be addresses, or
+sentences of a script that has no spaces.  Null texts stay null.  Documents without
 an id are neither compared nor changed, and copies of a row are treated alike.
 """
 
@@ -22,7 +23,7 @@ from skirmish.llm.stages import stored
 from skirmish.operators.joins import join_small
 from skirmish.sources.tables import table_path
 
-MIN_WORDS = 2
+MIN_BYTES = 8
 NEAR_WORDS = 8
 # Removed lines are broadcast up to this many, else joined to their documents by a shuffle.
 BROADCAST_LINES = 1_000_000
@@ -38,7 +39,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _with_words(lines: DataFrame) -> DataFrame:
     """The words of each line instead of its text."""
-    return lines.withColumn("words", F.array_remove(F.split(F.lower("line"), " "), "")).drop("line")
+    # Few lines hold other white space than spaces, and a split at a single character needs no pattern.
+    other = "\t\v\f\r"
+    held = F.col("line").contains(other[0])
+    for space in other[1:]:
+        held |= F.col("line").contains(space)
+    line = F.when(held, F.translate("line", other, " " * len(other))).otherwise(F.col("line"))
+    return lines.withColumn("words", F.array_remove(F.split(F.lower(line), " "), "")).drop("line")
 
 
 def _place() -> Column:
@@ -89,7 +96,8 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id and pos (from 0) of every line of ``docs`` (doc_id, text) that repeats an earlier one."""
-    hashed = stored(spark, _with_words(_lines(docs)).where(F.size("words") >= MIN_WORDS).select(
+    hashed = stored(spark, _with_words(_lines(docs)).where(
+        (F.size("words") > 1) | (F.octet_length(F.get("words", F.lit(0))) >= MIN_BYTES)).select(
         *_AT, _place().alias("place"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
         *_halves(F.col("words"))), "lines")
     texts = stored(spark, hashed.groupBy("h1", "h2").agg(

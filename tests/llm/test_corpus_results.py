@@ -80,6 +80,13 @@ def test_lines_within_one_edit_are_dropped(spark):
     assert dict(map(tuple, found)) == {0: texts[0], 1: "single", 2: "", 3: "", 4: texts[4], 5: texts[5]}
 
 
+def test_lines_repeat_whatever_separates_their_words(spark):
+    lines = ["id\tname\tcity", "今天天气很好我们去公园", "https://example.org/a/long/path", "two words\r"]
+    texts = ["\n".join(lines), "\n".join([*lines[:3], "two\twords", "new line"])]
+    found = line_dedup.drop_repeated_lines(spark, frame(spark, texts), ["doc_id"]).select("row.doc_id", "left").collect()
+    assert dict(map(tuple, found)) == {0: texts[0], 1: "new line"}
+
+
 def test_quality_measures_match_brute_force(spark):
     texts = ["a b c a b c", "x\n\nx\ny x y x y", "# $ <p> x", " ".join(prose(3, 60)), "é\tü é ü é ü", "a a a a a"]
     rows = frame(spark, texts).select(quality_rules.measure_text(F.col("text")).alias("m")).collect()
