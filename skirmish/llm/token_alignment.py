@@ -6,9 +6,10 @@ text with one space before it.  Places where tokens of both sides end cut the
 text into groups; tokens whose ranges overlap are linked.
 
 Neither tokenizer joins a character with a space behind it, so texts are cut at
-such spaces and every distinct word is aligned once per task.  In ASCII words the
-tokenizers' own spans give the ends of the tokens.  In others, a token may end
-inside a character; there the decoded bytes of the tokens are counted.
+such spaces, and a Python worker aligns a word once and keeps it.  New words are
+encoded together.  In ASCII text the tokenizers' own spans give the ends of the
+tokens.  In other text a token may end inside a character; there the decoded bytes
+of the tokens are counted.
 
 Per document, links are kept as distinct id pairs with their number.  The corpus
 counts of the pairs are an ordinary aggregate over them, joined back to sum each
@@ -24,8 +25,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -40,13 +41,18 @@ from skirmish.operators.joins import join_small
 from skirmish.sources.tables import table_path
 
 SPACE = "▁"
-# The table of aligned words starts afresh beyond this size, which bounds a task's memory.
-TABLE_WORDS = 400_000
+# Words are aligned in runs of this length.
+RUN_WORDS = 200
+# Half of the aligned words that a worker keeps at most, which bounds its memory.
+TABLE_WORDS = 200_000
 # Pairs with their counts that are copied to every task at most; more are joined by a shuffle.
 BROADCAST_PAIRS = 3_000_000
 # An id pair is one number: the A id times this, plus the B id.
 PAIR = 1 << 32
 
+# Number of A and B tokens and of groups, the groups as text (`;` behind each), and the links as id pairs.
+Aligned = tuple[int, int, int, str, bytes]
+
 _CUT = re.compile(r"(?<=\S)(?= )")
 _WIDE = re.compile(r"\s ")
 
@@ -79,56 +85,95 @@ class Aligner:
         self.b_space = self.b.piece_to_id(SPACE)
         # A piece that reaches over a space would make words depend on each other.
         self.whole = any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.words: dict[str, tuple[int, int, int, str, bytes] | None] = {}
-
-    def align(self, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[int, int, int, str, bytes]:
-        """Number of A and B tokens and of groups, the groups as text, and the links as id pairs."""
-        groups, links = [], array("q")
-        i = j = first_i = first_j = 0
-        while i < len(a):
-            links.append(a[i] * PAIR + b[j])
-            left, right = a_ends[i], b_ends[j]
-            i += left <= right
-            j += right <= left
-            if left == right:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-        return len(a), len(b), len(groups), ";".join(groups), links.tobytes()
+        self.n_ids = max(max(self.a_bytes) + 1, len(pieces))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)]
+        self.words: dict[str, Aligned | None] = {}
+        self.older: dict[str, Aligned | None] = {}
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """A ids and their ends, B ids and their ends, in bytes of the text with a
+        space before it; None if a tokenizer doesn't give the text back."""
+        whole = b" " + text.encode()
+        coded = self.a.encode(" " + text, add_special_tokens=False)
+        pieces = self.b.encode(text, return_type="proto").pieces
+        a, b = coded.ids, [p.id for p in pieces] or [self.b_space]
+        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+            return None
+        if text and len(whole) == len(text) + 1:
+            a_ends, b_ends = [end for _, end in coded.offsets], [p.end + 1 for p in pieces]
+        else:
+            a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
+        return np.array(a), np.array(a_ends), np.array(b), np.array(b_ends)
 
     def add(self, words: list[str]) -> None:
-        """Align new words, each with the space before it; None for one that isn't given back."""
-        for word, coded in zip(words, self.a.encode_batch([" " + w for w in words], add_special_tokens=False), strict=True):
-            text = b" " + word.encode()
-            a = coded.ids
-            spans = [(p.id, p.end + 1) for p in self.b.encode(word, return_type="proto").pieces] or [(self.b_space, 1)]
-            b = [i for i, _ in spans]
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_parts) != text or b"".join(b_parts) != text:
-                self.words[word] = None
-            elif len(text) == len(word) + 1:
-                self.words[word] = self.align(a, [end for _, end in coded.offsets], b, [end for _, end in spans])
+        """Align new words that are encoded as one text; None for a word that isn't given back."""
+        found = self.tokens(" ".join(words))
+        if found is None:
+            if len(words) == 1:
+                self.words[words[0]] = None
             else:
-                self.words[word] = self.align(a, list(accumulate(map(len, a_parts))), b, list(accumulate(map(len, b_parts))))
+                self.add(words[:len(words) // 2])
+                self.add(words[len(words) // 2:])
+            return
+        a, a_ends, b, b_ends = found
+        # An A token overlaps the B tokens from the one that holds its first byte to the one that holds its last.
+        first = np.searchsorted(b_ends, np.concatenate([[0], a_ends[:-1]]), "right")
+        overlaps = np.searchsorted(b_ends, a_ends, "left") + 1 - first
+        link_ends = np.cumsum(overlaps)
+        links = np.repeat(a * PAIR, overlaps) + b[np.arange(link_ends[-1]) + np.repeat(first - link_ends + overlaps, overlaps)]
+
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        # Ids in the order of groups, A before B; the last one of a side in a group has another mark behind it.
+        place = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
+        order = np.argsort(place, kind="stable")
+        place, ids = place[order], np.concatenate([a, b])[order]
+        last = np.append(place[1:] != place[:-1], True)
+        written = [self.written[i] for i in (ids + self.n_ids * last * (1 + place % 2)).tolist()]
+
+        ends = np.cumsum([1 + len(w if w.isascii() else w.encode()) for w in words])
+        counts = [np.searchsorted(x, ends, "right") for x in (a_ends, b_ends, cuts)]
+        steps = [np.diff(n, prepend=0).tolist() for n in counts]
+        token_at, link_at = 0, 0
+        for word, n_a, n_b, n_groups, link_end in zip(words, *steps, link_ends[counts[0] - 1].tolist(), strict=True):
+            self.words[word] = (n_a, n_b, n_groups, "".join(written[token_at:token_at + n_a + n_b]),
+                                links[link_at:link_end].tobytes())
+            token_at, link_at = token_at + n_a + n_b, link_end
+
+    def look_up(self, words: list[str]) -> list[Aligned | None]:
+        """The alignment of each word.  Words not met for long are forgotten."""
+        new = {w for w in words if w not in self.words}
+        if new:
+            if len(self.words) > TABLE_WORDS:
+                self.words, self.older = {}, self.words
+                new = set(words)
+            known = {w: self.older[w] for w in new if w in self.older}
+            self.words.update(known)
+            # Only the last word of a text can be empty or end with white space.
+            alone = [w for w in new - known.keys() if not w or w[-1].isspace()]
+            together = list(new.difference(known, alone))
+            for word in alone:
+                self.add([word])
+            for i in range(0, len(together), RUN_WORDS):
+                self.add(together[i:i + RUN_WORDS])
+        return [self.words[w] for w in words]
 
     def document(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
         """Number of A and B tokens and of groups, digest of the groups, and all links of a text."""
-        none = 0, 0, 0, "", np.zeros(0, np.int64)
-        if not text:
-            return none
-        words = [text] if self.whole else words_of(text)
-        if len(self.words) > TABLE_WORDS:
-            self.words = {}
-        new = [w for w in set(words) if w not in self.words]
-        if new:
-            self.add(new)
-        found = [self.words[w] for w in words]
+        found = self.look_up([text] if self.whole else words_of(text)) if text else [None]
         if None in found:
-            return none
+            return 0, 0, 0, "", np.zeros(0, np.int64)
         n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
+        digest = hashlib.sha256("".join(groups)[:-1].encode()).hexdigest()
         return sum(n_a), sum(n_b), sum(n_groups), digest, np.frombuffer(b"".join(links), np.int64)
 
 
+@lru_cache(1)
+def aligner(byte_bpe: str, piece_model: bytes) -> Aligner:
+    """One aligner for all tasks of a Python worker, which keeps its table of words."""
+    return Aligner(byte_bpe, piece_model)
+
+
 def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str) -> DataFrame:
     """The columns doc_id and row of each document (doc_id, row, text) with its
     numbers of tokens and groups, and its links as distinct ``pairs`` and ``times``."""
@@ -139,9 +184,9 @@ def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str) -> Dat
     names = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_bpe, piece_model)
+        align = aligner(byte_bpe, piece_model).document
         for batch in slices(batches, "text"):
-            rows = [aligner.document(t) for t in batch["text"].to_pylist()]
+            rows = [align(t) for t in batch["text"].to_pylist()]
             n_a, n_b, n_groups, digests, links = zip(*rows, strict=True)
             pairs, times = zip(*(np.unique(x, return_counts=True) for x in links), strict=True)
             yield pa.RecordBatch.from_arrays([
