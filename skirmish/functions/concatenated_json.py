@@ -41,7 +41,7 @@ def split_values(text: str) -> tuple[list[tuple[int, str]], int | None]:
             return values, None
         try:
             _, stop = decoder.raw_decode(text, pos)
-        except ValueError:
+        except (ValueError, RecursionError):  # cut off, or nested beyond reading
             return values, pos
         values.append((pos, text[pos:stop]))
         pos = stop

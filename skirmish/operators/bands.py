@@ -137,3 +137,17 @@ def band_documents(public: DataFrame, docs: DataFrame) -> DataFrame:
     """One document per match with a rating inside the grid, tagged with its band."""
     rated = with_band(listed_rating(public))
     return latest_copy(docs).join(rated, "match_id")
+
+
+def band_profiles(banded: DataFrame) -> DataFrame:
+    """Per band of :func:`band_documents`: matches, player entries, and each
+    statistic's mean and exact median over all entries.
+
+    The median is an aggregate over counts of distinct values, so a band that holds
+    most rows is combined in every task and never gathered.
+    """
+    entries = banded.select("band", F.posexplode_outer(F.col("doc").getField("players")).alias("pos", "player"))
+    values = [(s, F.col("player").getField(s)) for s in schemas.STATS]
+    return entries.groupBy("band").agg(
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("matches"), F.count("pos").alias("players"),
+        *[f(v).alias(f"{s}_{name}") for s, v in values for name, f in (("mean", F.avg), ("median", F.median))])

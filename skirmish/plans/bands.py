@@ -122,6 +122,12 @@ def band_public_matches_job(spark: SparkSession, tables_dir: str,
                                out_dir)
 
 
+def rating_band_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical player statistics of the landed public matches in each rating band."""
+    docs = bd.parsed_documents(split_band_dumps(spark, tables_dir))
+    return bd.band_profiles(bd.band_documents(_public(spark, tables_dir), docs))
+
+
 def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: DataFrame,
                       store_dir: str, stop: int = SWEEP_STOP,
                       bands_per_step: int = 500) -> DataFrame:
