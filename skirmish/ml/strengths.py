@@ -1,58 +1,89 @@
-"""Team strengths from a graph of results (a penalised Bradley-Terry model)."""
+"""Strengths of teams or players from results (a penalised Bradley-Terry model).
+
+A result is a row with the arrays ``winners`` and ``losers``: one team each, or
+all players of a side.  A side is as strong as its members together.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.functions.ordering import with_global_position
 
+SIDE = 5
+
 
 def match_results(matches: DataFrame) -> DataFrame:
-    """Distinct (match_id, winner, loser); rows without a winner or with one team give none."""
-    won, lost = F.col("radiant_team_id"), F.col("dire_team_id")
+    """Distinct results between teams; rows without a winner or with one team give none."""
+    won = F.col("radiant_win")
+    radiant, dire = F.array("radiant_team_id"), F.array("dire_team_id")
     known = matches.where("match_id IS NOT NULL AND radiant_win IS NOT NULL AND radiant_team_id <> dire_team_id")
-    return known.select("match_id", F.when(F.col("radiant_win"), won).otherwise(lost).alias("winner"),
-                        F.when(F.col("radiant_win"), lost).otherwise(won).alias("loser")).distinct()
+    return known.select("match_id", F.when(won, radiant).otherwise(dire).alias("winners"),
+                        F.when(won, dire).otherwise(radiant).alias("losers")).distinct()
+
+
+def lineup_results(matches: DataFrame) -> DataFrame:
+    """Distinct results between line-ups of five different known players each."""
+    def side(radiant: bool) -> Column:
+        here = F.filter("players", lambda p: (p["isRadiant"] == radiant) & p["account_id"].isNotNull())
+        return F.array_sort(F.array_distinct(F.transform(here, lambda p: p["account_id"])))
+
+    won = F.col("radiant_win")
+    sides = matches.where(won.isNotNull()).select("match_id", "radiant_win", side(True).alias("r"), side(False).alias("d"))
+    full = sides.where((F.size("r") == SIDE) & (F.size("d") == SIDE) & ~F.arrays_overlap("r", "d"))
+    return full.select("match_id", F.when(won, F.col("r")).otherwise(F.col("d")).alias("winners"),
+                       F.when(won, F.col("d")).otherwise(F.col("r")).alias("losers")).distinct()
 
 
-def team_records(results: DataFrame) -> DataFrame:
-    """``team_id, results, wins``: how many results each team is in, and how many it won."""
-    sides = results.select(F.explode(F.array(
-        F.struct(F.col("winner").alias("team_id"), F.lit(1).alias("won")),
-        F.struct(F.col("loser").alias("team_id"), F.lit(0).alias("won")))).alias("s"))
-    return sides.groupBy("s.team_id").agg(F.count(F.lit(1)).alias("results"), F.sum("s.won").alias("wins"))
+def _members(results: DataFrame, *keep: str) -> DataFrame:
+    """One row per member of a result: ``id``, and ``won`` as 1 or 0."""
+    return results.select(*keep, F.explode(F.concat(
+        F.transform("winners", lambda x: F.struct(x.alias("id"), F.lit(1).alias("won"))),
+        F.transform("losers", lambda x: F.struct(x.alias("id"), F.lit(0).alias("won"))))).alias("m")).select(*keep, "m.*")
 
 
-def fit_strengths(spark: SparkSession, results: DataFrame, teams: DataFrame) -> DataFrame:
-    """``team_id, strength``: the strengths s that maximise the likelihood of the
-    results, with chance 1 / (1 + exp(s_loser - s_winner)) each, less half the sum
-    of all squared strengths.
+def records(results: DataFrame) -> DataFrame:
+    """``id, results, wins``: how many results each one is in, and how many they won."""
+    return _members(results).groupBy("id").agg(F.count(F.lit(1)).alias("results"), F.sum("won").alias("wins"))
 
-    That is a logistic regression without intercept in which a pair of teams is a
-    row with +1 for one team and -1 for the other, weighted by its results.  Only
-    the vector of strengths, one number per team, passes the driver.
+
+def fit_strengths(spark: SparkSession, results: DataFrame) -> DataFrame:
+    """``id, strength``: the strengths s that maximise the likelihood of the results,
+    with chance 1 / (1 + exp(L - W)) each for the summed strengths W and L of winners
+    and losers, less half the sum of all squared strengths.
+
+    That is a logistic regression without intercept, in which a result is a row with
+    +1 for winners and -1 for losers, and its mirror image with the other label.  Only
+    the vector of strengths, one number for each id, passes the driver.
     """
-    numbered = with_global_position(teams.select("team_id"), ["team_id"], "at", start=0).cache()
-    n_teams = numbered.count()
-    if not n_teams:
-        return spark.createDataFrame([], "team_id long, strength double")
-    first = F.least("winner", "loser")
-    pairs = results.groupBy(first.alias("one"), F.greatest("winner", "loser").alias("other"),
-                            (F.col("winner") == first).cast("double").alias("label")).agg(
-        F.count(F.lit(1)).cast("double").alias("weight"))
-    number = lambda team, at: numbered.select(F.col("team_id").alias(team), F.col("at").alias(at))
-    versus = F.udf(lambda i, j: Vectors.sparse(n_teams, {i: 1.0, j: -1.0}), VectorUDT())
-    rows = pairs.join(number("one", "i"), "one").join(number("other", "j"), "other").select(
-        "label", "weight", versus("i", "j").alias("features")).cache()
+    sides = ["winners", "losers"]
+    ids = _members(results).select("id").distinct()
+    numbered = with_global_position(ids, ["id"], "at", start=0).cache()
+    n_ids = numbered.count()
+    if not n_ids:
+        return spark.createDataFrame([], "id long, strength double")
+    repeated = results.groupBy(*sides).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    vector = F.udf(lambda members, label: Vectors.sparse(
+        n_ids, {m["at"]: 1.0 if m["won"] == label else -1.0 for m in members}), VectorUDT())
+    rows = (_members(repeated, *sides, "weight").join(numbered, "id")
+            .groupBy(*sides, "weight").agg(F.collect_list(F.struct("at", "won")).alias("members"))
+            .withColumn("label", F.explode(F.array(F.lit(0), F.lit(1))))
+            .select("label", "weight", vector("members", "label").alias("features"))).cache()
     total = rows.agg(F.sum("weight")).first()[0]
-    # The regression minimises the mean loss, hence the penalty is divided by the results too.
+    # The regression minimises the mean loss, hence the penalty is divided by the number of results;
+    # every result is there twice.
     model = LogisticRegression(family="binomial", fitIntercept=False, standardization=False, weightCol="weight",
-                               regParam=1 / total, elasticNetParam=0.0, maxIter=1000, tol=1e-12).fit(rows)
+                               regParam=2 / total, elasticNetParam=0.0, maxIter=1000, tol=1e-12).fit(rows)
     strengths = spark.createDataFrame([(i, float(s)) for i, s in enumerate(model.coefficients.toArray())],
                                       "at long, strength double")
-    found = numbered.join(strengths, "at").select("team_id", "strength")
     rows.unpersist()
-    return found
+    return numbered.join(strengths, "at").select("id", "strength")
+
+
+def win_chances(spark: SparkSession, results: DataFrame, name: str) -> DataFrame:
+    """Records and ``win_chance``, the chance against an average opponent, of every ``name``."""
+    return records(results).join(fit_strengths(spark, results), "id").select(
+        F.col("id").alias(name), "results", "wins", (1 / (1 + F.exp(-F.col("strength")))).alias("win_chance"))

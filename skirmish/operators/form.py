@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skirmish.operators.joins import BROADCAST_ROWS
+from skirmish.operators.joins import BROADCAST_ROWS, join_small
 from skirmish.schemas import STATS
 
 ORDER = ("start_time", "match_id")
@@ -41,16 +41,17 @@ WEEK = 7 * 24 * 3600
 PLAYER_ROW_COLUMNS = ("match_id", "start_time", "account_id", *STATS, "radiant_win", "is_radiant")
 
 
-def explode_players(matches: DataFrame) -> DataFrame:
-    """One row per element of ``players``; a null or empty array gives no rows."""
-    return matches.select("match_id", "start_time", F.explode("players").alias("player"))
+def explode_players(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of ``players``, with the document's columns ``keep``;
+    a null or empty array gives no rows."""
+    return matches.select("match_id", "start_time", *keep, F.explode("players").alias("player"))
 
 
-def player_fields(exploded: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
+def player_fields(exploded: DataFrame, stats: Sequence[str] = STATS, keep: Sequence[str] = ()) -> DataFrame:
     """Lift the player fields to columns; the outcome is the player's own."""
     p = F.col("player")
     return exploded.select(
-        "match_id", "start_time",
+        "match_id", "start_time", *keep,
         p.getField("account_id").alias("account_id"),
         *[p.getField(s).alias(s) for s in stats],
         p.getField("radiant_win").alias("radiant_win"),
@@ -73,6 +74,11 @@ def player_rows(matches: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
     return drop_incomplete(player_fields(explode_players(matches), stats))
 
 
+def rows_of(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """The rows of the given players only, selected before any window."""
+    return join_small(rows, players.select("account_id").distinct(), "account_id", "left_semi")
+
+
 def _chunked(rows: DataFrame, chunk_seconds: int) -> DataFrame:
     chunk = F.floor(F.col("start_time") / F.lit(chunk_seconds))
     return rows.withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("long")))

@@ -13,7 +13,9 @@ from skirmish.functions.lineup import feature_array, label, widen_slots
 from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
 from skirmish.operators import splits
-from skirmish.schemas import STATS
+from skirmish.operators.drafts import hero_pairings, hero_picks
+from skirmish.operators.expected import pre_match_features
+from skirmish.schemas import MATCH_HEROES, MATCH_TEAMS, STATS
 from skirmish.session import run_dir
 from skirmish.sources.sinks import write_stage
 from skirmish.sources.tables import match_docs, read_table
@@ -131,3 +133,16 @@ def team_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean prior form of the five players of each side of a match."""
     teams = read_table(spark, tables_dir, "match_docs").select("match_id", "radiant_team_id", "dire_team_id")
     return fo.side_form(prior_form_job(spark, tables_dir), teams)
+
+
+def pre_match_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of every listed match from what was known before it began."""
+    columns = ["match_id", "start_time", "radiant_team_id", "dire_team_id", "radiant_win"]
+    listed = read_table(spark, tables_dir, "match_index").select(*columns).union(
+        read_table(spark, tables_dir, "match_listings").select(*columns))
+    return pre_match_features(listed, read_table(spark, tables_dir, "match_docs", MATCH_TEAMS))
+
+
+def hero_pairings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each pair of heroes wins side by side and against each other in every patch."""
+    return hero_pairings(hero_picks(read_table(spark, tables_dir, "match_docs", MATCH_HEROES)))

@@ -150,3 +150,51 @@ FROM player_rows
 WINDOW w AS (PARTITION BY account_id
              ORDER BY start_time, match_id, kills, deaths, assists, gold_per_min,
                       radiant_win, is_radiant)"""
+
+PRE_MATCH_FEATURES_SQL = """
+WITH listed AS (
+  SELECT DISTINCT match_id, start_time, radiant_team_id, dire_team_id, radiant_win
+  FROM (SELECT match_id, start_time, radiant_team_id, dire_team_id, radiant_win FROM match_index UNION ALL
+        SELECT match_id, start_time, radiant_team_id, dire_team_id, radiant_win FROM match_listings)
+  WHERE match_id + start_time + radiant_team_id + dire_team_id IS NOT NULL AND radiant_win IS NOT NULL),
+played AS (
+  SELECT match_id, start_time, p.account_id AS account_id, p.kills AS kills, p.deaths AS deaths, p.assists AS assists,
+         p.gold_per_min AS gold_per_min, CASE WHEN p.isRadiant THEN radiant_team_id ELSE dire_team_id END AS team_id
+  FROM (SELECT *, unnest(players) AS p FROM match_docs)
+  WHERE match_id + start_time + p.account_id + p.kills + p.deaths + p.assists + p.gold_per_min IS NOT NULL
+    AND p.radiant_win IS NOT NULL AND p.isRadiant IS NOT NULL),
+line_ups AS (
+  SELECT match_id, start_time, team_id, list(DISTINCT account_id) AS line_up FROM played
+  WHERE team_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT account_id) = 5),
+sides AS (SELECT *, radiant_team_id AS team_id, 1 AS is_radiant FROM listed UNION ALL
+          SELECT *, dire_team_id, 0 FROM listed),
+latest AS (
+  SELECT s.match_id, s.start_time, radiant_team_id, dire_team_id, radiant_win, is_radiant,
+         arg_max(line_up, (u.start_time, u.match_id)) AS line_up
+  FROM sides s JOIN line_ups u ON u.team_id = s.team_id AND (u.start_time, u.match_id) < (s.start_time, s.match_id)
+  GROUP BY ALL),
+expected AS (SELECT * EXCLUDE (line_up), unnest(line_up) AS account_id FROM latest),
+form AS (
+  SELECT e.*, avg(kills) AS k, avg(deaths) AS d, avg(assists) AS a, avg(gold_per_min) AS g
+  FROM expected e JOIN played p ON p.account_id = e.account_id AND (p.start_time, p.match_id) < (e.start_time, e.match_id)
+  GROUP BY ALL)
+SELECT match_id, start_time, radiant_team_id, dire_team_id, radiant_win,
+       list(k ORDER BY is_radiant, account_id) AS kills_avg, list(d ORDER BY is_radiant, account_id) AS deaths_avg,
+       list(a ORDER BY is_radiant, account_id) AS assists_avg, list(g ORDER BY is_radiant, account_id) AS gold_per_min_avg
+FROM form GROUP BY match_id, start_time, radiant_team_id, dire_team_id, radiant_win HAVING count(*) = 10"""
+
+HERO_PAIRINGS_SQL = """
+WITH picks AS (
+  SELECT DISTINCT match_id, patch, radiant_win, p.isRadiant AS side, p.hero_id AS hero_id
+  FROM (SELECT match_id, patch, radiant_win, unnest(players) AS p FROM match_docs)
+  WHERE match_id IS NOT NULL AND radiant_win IS NOT NULL AND p.isRadiant IS NOT NULL AND p.hero_id IS NOT NULL),
+shares AS (SELECT patch, hero_id, avg(CAST(side = radiant_win AS INTEGER)) AS share FROM picks GROUP BY ALL),
+pairs AS (
+  SELECT a.patch, a.hero_id, b.hero_id AS other_hero_id, a.side = b.side AS same_side, count(*) AS pairings,
+         count(*) FILTER (a.side = a.radiant_win) AS wins
+  FROM picks a JOIN picks b ON a.match_id = b.match_id AND a.patch IS NOT DISTINCT FROM b.patch
+       AND a.radiant_win = b.radiant_win AND a.hero_id < b.hero_id
+  GROUP BY ALL)
+SELECT p.*, x.share AS hero_win_share, y.share AS other_win_share
+FROM pairs p JOIN shares x ON x.patch IS NOT DISTINCT FROM p.patch AND x.hero_id = p.hero_id
+             JOIN shares y ON y.patch IS NOT DISTINCT FROM p.patch AND y.hero_id = p.other_hero_id"""

@@ -1,10 +1,11 @@
-"""Jobs that rate teams and judge forecasts over time."""
+"""Jobs that rate teams and players, and judge forecasts over time."""
 
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skirmish.functions.lineup import feature_array, label
 from skirmish.ml import model as wm
@@ -14,20 +15,31 @@ from skirmish.session import run_dir
 from skirmish.sources.sinks import write_stage
 from skirmish.sources.tables import read_table
 
+# Match documents narrowed to who played on which side.
+SIDES = T.StructType([
+    T.StructField("match_id", T.LongType()), T.StructField("radiant_win", T.BooleanType()),
+    T.StructField("players", T.ArrayType(T.StructType([
+        T.StructField("account_id", T.LongType()), T.StructField("isRadiant", T.BooleanType())])))])
 RESULT_COLUMNS = ["match_id", "radiant_team_id", "dire_team_id", "radiant_win"]
 
 
+def _rated(spark: SparkSession, results: DataFrame, name: str) -> DataFrame:
+    staged = run_dir(spark, "results")
+    write_stage(results, staged)
+    return st.win_chances(spark, spark.read.parquet(staged), name)
+
+
 def team_strengths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every team's chance against an average team, rated by whom it has beaten and lost to."""
     listed = read_table(spark, tables_dir, "match_index").select(*RESULT_COLUMNS).union(
         read_table(spark, tables_dir, "match_listings").select(*RESULT_COLUMNS))
-    staged = run_dir(spark, "results")
-    write_stage(st.match_results(listed), staged)
-    results = spark.read.parquet(staged)
-    records = st.team_records(results)
-    chance = 1 / (1 + F.exp(-F.col("strength")))
-    return records.join(st.fit_strengths(spark, results, records), "team_id").select(
-        "team_id", "results", "wins", chance.alias("win_chance"))
+    return _rated(spark, st.match_results(listed), "team_id")
+
+
+def player_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's chance to win beside average team-mates, rated by the sides they were on."""
+    documents = read_table(spark, tables_dir, "match_docs", SIDES)
+    return _rated(spark, st.lineup_results(documents), "account_id")
 
 
 def walk_forward(spark: SparkSession, features: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import form as fo
 from skirmish.operators import rosters as ro
+from skirmish.operators.expected import scheduled_features
 from skirmish.plans.form import player_rows
 from skirmish.session import exists, run_dir
 from skirmish.sources.sinks import write_by_key, write_stage
@@ -123,3 +124,8 @@ def matchup_head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = read_table(spark, tables_dir, "match_index").select(*columns).union(
         read_table(spark, tables_dir, "match_listings").select(*columns))
     return ro.head_to_head(read_table(spark, tables_dir, "matchups"), listed)
+
+
+def scheduled_matchup_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both rosters' form at each matchup's scheduled time, laid out like match features."""
+    return scheduled_features(sides(spark, tables_dir), read_table(spark, tables_dir, "matchups"), player_rows(spark, tables_dir))

@@ -50,8 +50,9 @@ WITH usable AS (
     AND len(players) > 0
 ),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY landed_at DESC, source_file)
-              AS rn,
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY landed_at DESC, source_file, start_time DESC,
+                              CASE WHEN radiant_win THEN 0 WHEN NOT radiant_win THEN 1 ELSE 2 END,
+                              len(players) DESC) AS rn,
          count(*) OVER (PARTITION BY match_id) AS copies
   FROM usable
 )

@@ -47,6 +47,16 @@ MATCH_FORM = T.StructType([
 # Match documents narrowed for incremental jobs, which also need the landing time.
 MATCH_FORM_LANDED = T.StructType([*MATCH_FORM.fields, T.StructField("landed_at", T.TimestampType())])
 
+# Match documents narrowed to the form fields and the teams.
+MATCH_TEAMS = T.StructType([*MATCH_FORM.fields, T.StructField("radiant_team_id", T.LongType()),
+                            T.StructField("dire_team_id", T.LongType())])
+
+# Match documents narrowed to the heroes picked.
+MATCH_HEROES = T.StructType([
+    T.StructField("match_id", T.LongType()), T.StructField("patch", T.IntegerType()),
+    T.StructField("radiant_win", T.BooleanType()), T.StructField("players", T.ArrayType(T.StructType([
+        T.StructField("hero_id", T.IntegerType()), T.StructField("isRadiant", T.BooleanType())])))])
+
 # The match-features table.
 MATCH_FEATURES = T.StructType([
     T.StructField("match_id", T.LongType()), T.StructField("radiant_win", T.BooleanType()),

@@ -1,53 +1,85 @@
-"""Team strengths against a plain solver, and the quarter-by-quarter backtest."""
+"""Strengths of teams and players against a plain solver, calibration, and the quarter-by-quarter backtest."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from compare import data_dir, duck
+from skirmish.ml import model as wm
+from skirmish.ml import strengths
 from skirmish.plans import ratings
 from skirmish.plans.form import compute_match_features
 
-RESULTS_SQL = """
-  SELECT DISTINCT match_id, CASE WHEN radiant_win THEN radiant_team_id ELSE dire_team_id END AS winner,
-         CASE WHEN radiant_win THEN dire_team_id ELSE radiant_team_id END AS loser
+TEAM_RESULTS_SQL = """
+  SELECT DISTINCT match_id, [CASE WHEN radiant_win THEN radiant_team_id ELSE dire_team_id END] AS winners,
+         [CASE WHEN radiant_win THEN dire_team_id ELSE radiant_team_id END] AS losers
   FROM (SELECT match_id, radiant_team_id, dire_team_id, radiant_win FROM match_index UNION ALL
         SELECT match_id, radiant_team_id, dire_team_id, radiant_win FROM match_listings)
   WHERE match_id IS NOT NULL AND radiant_win IS NOT NULL AND radiant_team_id <> dire_team_id"""
 
+PLAYER_RESULTS_SQL = """
+  WITH sides AS (
+    SELECT match_id, radiant_win,
+           list_sort(list_distinct([p.account_id FOR p IN players IF p.isRadiant AND p.account_id IS NOT NULL])) AS r,
+           list_sort(list_distinct([p.account_id FOR p IN players IF NOT p.isRadiant AND p.account_id IS NOT NULL])) AS d
+    FROM match_docs WHERE radiant_win IS NOT NULL)
+  SELECT DISTINCT match_id, CASE WHEN radiant_win THEN r ELSE d END AS winners, CASE WHEN radiant_win THEN d ELSE r END AS losers
+  FROM sides WHERE len(r) = 5 AND len(d) = 5 AND len(list_intersect(r, d)) = 0"""
+
 
 def newton_strengths(results):
     """The exact solution by Newton's method on a dense matrix."""
-    teams = sorted({t for _, w, l in results for t in (w, l)})
-    at = {t: i for i, t in enumerate(teams)}
-    won, lost = np.array([at[w] for _, w, _ in results]), np.array([at[l] for _, _, l in results])
-    s = np.zeros(len(teams))
-    for _ in range(50):
-        miss = 1 / (1 + np.exp(s[won] - s[lost]))
-        slope = np.bincount(won, miss, len(s)) - np.bincount(lost, miss, len(s)) - s
-        curve = np.eye(len(s))
-        for a, b in ((won, won), (lost, lost)):
-            np.add.at(curve, (a, b), miss * (1 - miss))
-        for a, b in ((won, lost), (lost, won)):
-            np.add.at(curve, (a, b), -miss * (1 - miss))
-        s += np.linalg.solve(curve, slope)
-    return dict(zip(teams, s.tolist()))
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_strengths_match_exact_solver(spark, scale):
-    results = duck(data_dir(scale)).sql(RESULTS_SQL).fetchall()
+    ids = sorted({t for _, w, l in results for t in (*w, *l)})
+    at = {t: i for i, t in enumerate(ids)}
+    x = np.zeros((len(results), len(ids)))
+    for row, (_, winners, losers) in enumerate(results):
+        x[row, [at[w] for w in winners]], x[row, [at[l] for l in losers]] = 1, -1
+    s = np.zeros(len(ids))
+    for _ in range(30):
+        miss = 1 / (1 + np.exp(x @ s))
+        s += np.linalg.solve(x.T @ (x * (miss * (1 - miss))[:, None]) + np.eye(len(s)), x.T @ miss - s)
+    return dict(zip(ids, s.tolist()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql,name", [(ratings.team_strengths_job, TEAM_RESULTS_SQL, "team_id"),
+                                          (ratings.player_impact_job, PLAYER_RESULTS_SQL, "account_id")])
+def test_strengths_match_exact_solver(spark, scale, job, sql, name):
+    results = duck(data_dir(scale)).sql(sql).fetchall()
     exact = newton_strengths(results)
-    found = {r.team_id: r for r in ratings.team_strengths_job(spark, data_dir(scale)).collect()}
+    found = {r[name]: r for r in job(spark, data_dir(scale)).collect()}
     assert found.keys() == exact.keys()
-    for team, r in found.items():
-        assert r.results == sum(team in (w, l) for _, w, l in results)
-        assert r.wins == sum(team == w for _, w, _ in results)
-        assert math.isclose(r.win_chance, 1 / (1 + math.exp(-exact[team])), rel_tol=5e-4)
+    played = Counter(i for _, w, l in results for i in (*w, *l))
+    won = Counter(i for _, w, _ in results for i in w)
+    for i, r in found.items():
+        assert (r.results, r.wins) == (played[i], won[i])
+        assert math.isclose(r.win_chance, 1 / (1 + math.exp(-exact[i])), rel_tol=5e-4)
+
+
+def test_strengths_of_one_result_and_none(spark):
+    one = spark.createDataFrame([(1, [5], [6])], "match_id long, winners array<long>, losers array<long>")
+    found = {r.team: r.win_chance for r in strengths.win_chances(spark, one, "team").collect()}
+    exact = newton_strengths([(1, [5], [6])])
+    assert found == {i: pytest.approx(1 / (1 + math.exp(-s)), rel=1e-4) for i, s in exact.items()}
+    assert strengths.win_chances(spark, one.limit(0), "team").collect() == []
+
+
+def test_calibration(spark):
+    rows = [(p, float((i * 7) % 10 < 10 * p ** 2)) for i in range(400) for p in (0.2, 0.5, 0.6, 0.9)]
+    scored = spark.createDataFrame(rows, "probability double, label double")
+    fit = wm.fit_calibration(scored)
+    corrected = scored.select("label", wm.calibrated(fit).alias("c")).collect()
+    assert sum(r.c for r in corrected) == pytest.approx(sum(r.label for r in corrected), rel=1e-6)
+    # At the best pair, errors don't correlate with the log-odds.
+    assert sum((r.label - r.c) * math.log(p / (1 - p)) for r, (p, _) in zip(corrected, rows)) == pytest.approx(0, abs=1e-3)
+    for without in (scored.limit(0), scored.where("label = 1"), scored.where("(probability > 0.5) = (label = 1)"),
+                    scored.where("probability = 0.5")):
+        assert wm.fit_calibration(without) is None
 
 
 def test_backtest_ignores_later_quarters(spark):
