@@ -9,8 +9,7 @@ lines confirm the match.  Variants are only made of lines that share their
 first or last half with another line, as every line within one edit does.
 
 Earlier means a smaller document id, then a higher place in the text.  Lines
-of a single word shorter than MIN_BYTES stay; longer ones may be addresses, or
-sentences of a script that has no spaces.  Null texts stay null.  Documents without
+without a word stay.  Null texts stay null.  Documents without
 an id are neither compared nor changed, and copies of a row are treated alike.
 """
 
@@ -23,7 +22,6 @@ from skirmish.llm.stages import stored
 from skirmish.operators.joins import join_small
 from skirmish.sources.tables import table_path
 
-MIN_BYTES = 8
 NEAR_WORDS = 8
 # Removed lines are broadcast up to this many, else joined to their documents by a shuffle.
 BROADCAST_LINES = 1_000_000
@@ -69,19 +67,24 @@ def _halves(words: Column) -> list[Column]:
 
 def _variants(words: Column) -> Column:
     """Keys of a line with each of its words left out: beside others that lack
-    a word at the same place (kind "r"), and beside whole lines (kinds "l" and
-    "w").  A line's hash is a sum over its words, so a variant costs one step."""
+    a word at the same place (kind "r"), and beside whole lines (kinds "l" and "w").
+
+    A line's hash is a sum over its words and their places.  Without word i, the
+    words behind it move up by one place, so the sum for i + 1 follows from that for i.
+    """
     size = F.size(words)
     total = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a + b)
     short = lambda *c: F.shiftrightunsigned(F.xxhash64(*c), 24)
     placed = F.transform(words, lambda w, i: short(w, i))
-    loose = F.transform(words, lambda w: short(w))
+    moved = F.transform(F.slice(words, F.lit(2), size), lambda w, i: short(w, i))
+    steps = lambda s: F.zip_with(F.slice(s["p"], F.lit(1), size - 1), s["m"], lambda here, up: here - up)
+    without = lambda s: F.aggregate(steps(s), F.array(total(s["m"])), lambda sums, step: F.concat(
+        sums, F.array(F.element_at(sums, -1) + step)))
     key = lambda kind, hashed: F.struct(F.lit(kind).alias("kind"), hashed.alias("key"))
-    return F.get(F.transform(F.array(F.struct(placed.alias("p"), loose.alias("l"), total(placed).alias("ps"),
-                                              total(loose).alias("ls"))), lambda s: F.concat(
+    return F.get(F.transform(F.array(F.struct(placed.alias("p"), moved.alias("m"), total(placed).alias("ps"))), lambda s: F.concat(
         F.transform(s["p"], lambda h, i: key("r", F.xxhash64(F.lit("r"), size, i, s["ps"] - h))),
-        F.array_distinct(F.transform(s["l"], lambda h: key("l", F.xxhash64(F.lit("w"), size - 1, s["ls"] - h)))),
-        F.array(key("w", F.xxhash64(F.lit("w"), size, s["ls"]))))), F.lit(0))
+        F.transform(F.array_distinct(without(s)), lambda h: key("l", F.xxhash64(F.lit("w"), size - 1, h))),
+        F.array(key("w", F.xxhash64(F.lit("w"), size, s["ps"]))))), F.lit(0))
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -96,8 +99,7 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id and pos (from 0) of every line of ``docs`` (doc_id, text) that repeats an earlier one."""
-    hashed = stored(spark, _with_words(_lines(docs)).where(
-        (F.size("words") > 1) | (F.octet_length(F.get("words", F.lit(0))) >= MIN_BYTES)).select(
+    hashed = stored(spark, _with_words(_lines(docs)).where(F.size("words") > 0).select(
         *_AT, _place().alias("place"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
         *_halves(F.col("words"))), "lines")
     texts = stored(spark, hashed.groupBy("h1", "h2").agg(
@@ -140,7 +142,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, columns: list[str]
                   "repeated-lines")
     removed = gone.agg(F.sum(F.size("gone"))).first()[0] or 0
     gone = F.broadcast(gone) if removed <= BROADCAST_LINES else gone
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    # Places are subtracted as sets, in one pass over a text's lines.
+    rest = F.get(F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i)), "\n")), F.lit(0))
     packed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct(*columns).alias("row"))
     return packed.join(gone, "doc_id", "left").select(
         "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest).alias("left"),

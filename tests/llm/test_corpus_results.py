@@ -77,7 +77,33 @@ def test_lines_within_one_edit_are_dropped(spark):
     texts = [" ".join(line) + "\nsingle", other + "\nsingle", " ".join(line[:6] + ["added"] + line[6:]),
              " ".join(line[1:]), " ".join(["x", *line[:4], "y", *line[4:]]), " ".join(line[::-1])]
     found = line_dedup.drop_repeated_lines(spark, frame(spark, texts), ["doc_id"]).select("row.doc_id", "left").collect()
-    assert dict(map(tuple, found)) == {0: texts[0], 1: "single", 2: "", 3: "", 4: texts[4], 5: texts[5]}
+    assert dict(map(tuple, found)) == {0: texts[0], 1: "", 2: "", 3: "", 4: texts[4], 5: texts[5]}
+
+
+def test_line_dedup_matches_brute_force(spark):
+    """Lines of few different words, with reordered, cut and extended versions of each other."""
+    draw = random.Random(5)
+    lines = []
+    for _ in range(700):
+        line = list(draw.choice(lines)) if lines and draw.random() < 0.8 else [draw.choice("abc,") for _ in range(draw.randint(0, 12))]
+        for _ in range(draw.choice([0, 1, 1, 2])):
+            at, change = draw.randint(0, len(line)), draw.random()
+            line[at:at + (change < 0.6)] = [draw.choice("abcde,")] * (change > 0.3)
+        if draw.random() < 0.2:
+            draw.shuffle(line)
+        lines.append(line)
+
+    def one_edit(a, b):
+        a, b = sorted((a, b), key=len)
+        same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return len(a) >= 8 and (a[same:] == b[same + 1:] or a[same + 1:] == b[same + 1:])
+
+    kept = [line for i, line in enumerate(lines) if not line or not any(
+        line == x or one_edit(line, x) for x in lines[:i])]
+    texts = ["\n".join(map(" ".join, lines[i:i + 7])) for i in range(0, len(lines), 7)]
+    found = line_dedup.drop_repeated_lines(spark, frame(spark, texts), ["doc_id"]).select("row.doc_id", "left", "lines_removed").collect()
+    assert [x.split() for r in sorted(found) for x in r.left.split("\n") if x.strip()] == [x for x in kept if x]
+    assert sum(r.lines_removed for r in found) == len(lines) - len(kept)
 
 
 def test_lines_repeat_whatever_separates_their_words(spark):
@@ -121,6 +147,19 @@ def test_planted_items_and_passages_are_found(spark):
     assert {tuple(r) for r in found} == {(1, 120, 210, 0, 0), (4, 40, 100, 2, 30)}
 
 
+def test_passages_with_several_changed_words_are_found(spark):
+    texts = []
+    for i in range(40):
+        passage = prose(500 + i, 70 + i)
+        copy = list(passage)
+        # Changes stay in the second half, so that more than 50 words are four fifths common.
+        for at in random.Random(i).sample(range(60, len(copy)), i % 5):
+            copy[at] = "changed"
+        texts += [" ".join(prose(600 + i, 60) + passage), " ".join(prose(700 + i, 50) + copy + prose(800 + i, 40))]
+    found = passages.repeated_passages(spark, frame(spark, texts)).collect()
+    assert {(r.first_doc_id, r.doc_id) for r in found} == {(2 * i, 2 * i + 1) for i in range(40)}
+
+
 def test_a_passage_of_frequent_lines_is_found(spark):
     # The lines of the passage first occur apart, in documents that share nothing longer.
     lines = [prose(60 + i, 20) for i in range(3)]
