@@ -16,13 +16,14 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from skirmish.plans import bands, form, model, odds, rosters, sync
+from skirmish.plans import bands, form, landing, model, odds, ratings, refresh, rosters, sync
+from skirmish.streaming import jobs as streaming
 
-_MODULES = (form, rosters, sync, bands, odds, model)
+_MODULES = (landing, form, refresh, rosters, sync, bands, odds, model, ratings, streaming)
 
 
 def jobs() -> dict[str, Callable]:
-    """Every job of the plans modules, by name (``<name>_job`` functions)."""
+    """Every job of the plans and streaming modules, by name (``<name>_job`` functions)."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):

@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
 from skirmish.operators.joins import join_small
-from skirmish.schemas import MATCH_FEATURES
-from skirmish.session import delete_own, exists
+from skirmish.schemas import MATCH_FEATURES, MATCH_FORM_LANDED
+from skirmish.session import delete_own, exists, run_dir
 from skirmish.sources.sinks import write_by_key, write_stage
+from skirmish.sources.tables import read_table
 
 FEATURE_COLUMNS = MATCH_FEATURES.fieldNames()
 TABLE_SCHEMA = T.StructType([*MATCH_FEATURES.fields, T.StructField("time_block", T.LongType())])
@@ -110,3 +111,9 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
         delete_own(spark, staged)
     _record_cutoff(spark, table_dir, cutoff)
     return _table(spark, features_dir).select(*FEATURE_COLUMNS)
+
+
+def refresh_match_features_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the written match-features table up to the newest landed document."""
+    docs = read_table(spark, tables_dir, "match_docs", MATCH_FORM_LANDED)
+    return refresh_match_features(spark, docs, table_dir or run_dir(spark, "match_features"))

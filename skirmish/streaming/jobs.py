@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from skirmish.functions.concatenated_json import SPLIT_SCHEMA, split_batches
 from skirmish.operators import odds as od
-from skirmish.schemas import ODDS_COLUMNS
-from skirmish.session import exists
+from skirmish.schemas import MATCH_DOC, ODDS_COLUMNS
+from skirmish.session import exists, run_dir
 
 BATCH = "batch_id"
 # Files per micro-batch: bounds a batch when a large backlog has landed.
@@ -156,3 +156,9 @@ def band_documents(spark: SparkSession, staging_dir: str, dest_dir: str, checkpo
     _run(split.writeStream.format("parquet").option("path", dest_dir).partitionBy("is_tail"),
          checkpoint_dir)
     return spark.read.schema(SPLIT_SCHEMA).parquet(dest_dir)
+
+
+def promote_staged_documents_job(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Move staged match documents into the shared dataset, each file exactly once."""
+    store_dir = store_dir or run_dir(spark, "promoted")
+    return promote_staged(spark, staging_dir, f"{store_dir}/documents", f"{store_dir}/checkpoint", MATCH_DOC)

@@ -11,7 +11,8 @@ from skirmish.__main__ import jobs, main
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
     names = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
-    assert {"match_features", "matchup_features", "train_win_model", "harvest_odds"} <= names
+    assert {"match_features", "matchup_features", "train_win_model", "harvest_odds", "land_raw_json",
+            "refresh_match_features", "promote_staged_documents"} <= names
     assert names == set(jobs())
 
 
