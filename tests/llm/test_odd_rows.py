@@ -7,8 +7,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from skirmish.llm import bpe, decontaminate, language, line_dedup, near_duplicates, passages
-from skirmish.llm import personal_data, quality_model, quality_rules, warc
+from skirmish.llm import bpe, decontaminate, exact_copies, language, line_dedup, near_duplicates, passages
+from skirmish.llm import personal_data, quality_model, quality_rules, token_alignment, warc
 
 STORY = " ".join(f"word{i} and" for i in range(60))
 ROWS = [(1, STORY, "en", "a"), (1, STORY, "en", "a"), (2, None, None, None), (3, "", "en", "a"), (None, STORY, "en", "a"),
@@ -31,7 +31,7 @@ def tables(spark, tmp_path_factory, request):
 @pytest.mark.parametrize("query", [
     warc.archived_pages, language.document_languages, bpe.document_tokens, personal_data.document_personal_data,
     quality_rules.document_quality, line_dedup.document_lines, near_duplicates.document_groups,
-    quality_model.document_scores])
+    quality_model.document_scores, exact_copies.document_copies, token_alignment.document_alignment])
 def test_one_row_comes_back_for_each(spark, tables, query):
     folder, rows = tables
     assert len(query(spark, folder).collect()) == rows
