@@ -22,6 +22,7 @@ counted and returned each.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -185,10 +186,13 @@ def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(byte_bpe, piece_model).document
+        # The table of words holds no cycles, and looking for them in it takes a sixth of the time.
         for batch in slices(batches, "text"):
+            gc.disable()
             rows = [align(t) for t in batch["text"].to_pylist()]
             n_a, n_b, n_groups, digests, links = zip(*rows, strict=True)
             pairs, times = zip(*(np.unique(x, return_counts=True) for x in links), strict=True)
+            gc.enable()
             yield pa.RecordBatch.from_arrays([
                 batch["row"], batch["doc_id"], *(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)), pa.array(digests),
                 pa.array(pairs, pa.list_(pa.int64())), pa.array([t.astype(np.int32) for t in times], pa.list_(pa.int32()))],
