@@ -8,10 +8,12 @@ fingerprints within RADIUS bits of each other must meet in a block, so the
 join finds them all.  The weighted similarity of the shingles then decides;
 a shingle weighs as often as it occurs.
 
-Words are runs of letters and digits, without regard to case.  Items of fewer
-than five words say too little to prove a leak and are never found, and
-neither are null texts.  Large benchmarks are searched in parts of at most
-PART_SHINGLES shingles.  Copies of documents and items are reported alike.
+Words are runs of letters and digits, without regard to case.  An item of fewer
+than five words is its own only shingle: it is found where a document has
+exactly these words, at the first such place.  Null texts and items without
+words are never found.  Large benchmarks are searched in parts of at most
+PART_SHINGLES shingles.  Copies of documents are reported alike; of items that
+share an id, the one most similar to the document counts.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """item_id, n_words, shingles and fingerprint of the items that are long enough."""
+    """item_id, n_words, shingles and fingerprint of the items that have words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -82,7 +84,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
             hashes, first = shingle_words(words)
             rows = [(batch["item_id"][i].as_py(), int(n), hashes[first[i]:first[i + 1]].view(np.int64),
                      int(fingerprints(words.hashes[words.first[i]:words.first[i + 1]], np.zeros(1, int))[0]))
-                    for i, n in enumerate(np.diff(words.first)) if n >= SHINGLE_WORDS]
+                    for i, n in enumerate(np.diff(words.first)) if n]
             if rows:
                 ids, sizes, shingles, prints = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([
@@ -95,21 +97,26 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def _windows(spark: SparkSession, docs: DataFrame, items: list) -> DataFrame:
     """Windows of documents that line up with an item at a common shingle."""
-    shingles = np.concatenate([np.array(r.item_shingles, np.int64) for r in items]).view(np.uint64)
-    sizes = np.repeat([r.item_words for r in items], [len(r.item_shingles) for r in items])
-    places = np.concatenate([np.arange(len(r.item_shingles)) for r in items])
-    order = np.argsort(shingles, kind="stable")
-    known = spark.sparkContext.broadcast((shingles[order], sizes[order], places[order]))
+    by_width = {}
+    for width in sorted({min(r.item_words, SHINGLE_WORDS) for r in items}):
+        same = [r for r in items if min(r.item_words, SHINGLE_WORDS) == width]
+        shingles = np.concatenate([np.array(r.item_shingles, np.int64) for r in same]).view(np.uint64)
+        sizes = np.repeat([r.item_words for r in same], [len(r.item_shingles) for r in same])
+        places = np.concatenate([np.arange(len(r.item_shingles)) for r in same])
+        order = np.argsort(shingles, kind="stable")
+        by_width[width] = shingles[order], sizes[order], places[order]
+    known = spark.sparkContext.broadcast(by_width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, sizes, places = known.value
         mask = np.uint64((1 << 22) - 1)
-        seen = np.zeros(1 << 22, bool)
-        seen[(shingles & mask).astype(int)] = True
-        for batch in slices(batches, "text"):
-            words = plain_words(batch["text"])
-            hashes, first = shingle_words(words)
-            hits = np.flatnonzero(seen[(hashes & mask).astype(int)])
+        seen = {width: np.zeros(1 << 22, bool) for width in known.value}
+        for width, (shingles, _, _) in known.value.items():
+            seen[width][(shingles & mask).astype(int)] = True
+        texts = ((batch, plain_words(batch["text"])) for batch in slices(batches, "text"))
+        for (batch, words), width in ((text, width) for text in texts for width in known.value):
+            shingles, sizes, places = known.value[width]
+            hashes, first = shingle_words(words, width)
+            hits = np.flatnonzero(seen[width][(hashes & mask).astype(int)])
             low, high = (np.searchsorted(shingles, hashes[hits], side) for side in ("left", "right"))
             count = high - low
             if not count.sum():
@@ -117,6 +124,10 @@ def _windows(spark: SparkSession, docs: DataFrame, items: list) -> DataFrame:
             which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
             hits = np.repeat(hits, count)
             doc = np.searchsorted(first, hits, "right") - 1
+            if width < SHINGLE_WORDS:
+                # All places of a short item are equal; hits are in text order.
+                _, earliest = np.unique(np.stack([doc, which]), axis=1, return_index=True)
+                which, hits, doc = which[earliest], hits[earliest], doc[earliest]
             length = np.diff(words.first)[doc]
             size = np.minimum(sizes[which], length)
             start = np.clip(hits - first[doc] - places[which], 0, length - size)
@@ -125,7 +136,7 @@ def _windows(spark: SparkSession, docs: DataFrame, items: list) -> DataFrame:
             begins = np.cumsum(size) - size
             prints = fingerprints(words.hashes[np.repeat(at - begins, size) + np.arange(size.sum())], begins)
             at = first[doc] + start
-            held = [hashes[a:a + max(n - SHINGLE_WORDS + 1, 1)].view(np.int64) for a, n in zip(at, size, strict=True)]
+            held = [hashes[a:a + max(n - width + 1, 1)].view(np.int64) for a, n in zip(at, size, strict=True)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(doc)), pa.array(start, pa.int32()), pa.array(size, pa.int32()),
                 pa.array(held, pa.list_(pa.int64())), pa.array(prints, pa.int64()),
@@ -165,10 +176,11 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
             windows = stored(spark, _windows(spark, docs, rows), "windows")
             close = (windows.select("doc_id", "start_word", "n_words", "print", F.explode("keys").alias("key"))
                      .join(_index(chosen), "key").where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-                     .select("doc_id", "start_word", "n_words", "item_id").distinct())
+                     .select("doc_id", "start_word", "n_words", "item_id", "item_print").distinct())
             found.append(close.join(windows.drop("print", "keys").dropDuplicates(["doc_id", "start_word", "n_words"]),
                                     ["doc_id", "start_word", "n_words"])
-                         .join(chosen.select("item_id", "item_shingles").dropDuplicates(["item_id"]), "item_id"))
+                         .join(chosen.dropDuplicates(["item_id", "item_print"]), ["item_id", "item_print"])
+                         .select(*close.columns, "shingles", "item_shingles"))
     columns = "doc_id bigint, item_id bigint, start_word int, n_words int, similarity double"
     if not found:
         return spark.createDataFrame([], columns)
@@ -188,8 +200,9 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the ``benchmark`` table."""
-    leaks = find_leaks(spark, docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Documents that hold no item of the ``benchmark`` table.  Items of fewer than
+    five words may be everyday phrases, so they remove no document."""
+    leaks = find_leaks(spark, docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).where(F.col("n_words") >= SHINGLE_WORDS)
     return join_small(docs, stored(spark, leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
 
 

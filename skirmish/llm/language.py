@@ -7,9 +7,10 @@ languages, and forward-backward turns both into probabilities per word.  A text'
 the one with the largest expected share of its words, so code-switched texts
 also get sensible shares.
 
-The model learns from a bounded sample: up to ``per_language`` documents per
-language, of which it reads SAMPLE_CHARS characters.  Their passages are
-chained in hashed order, so that sequences switch languages now and then.
+The model learns from the whole texts of a bounded sample: up to ``per_language``
+documents per language.  They are cut into passages of PASSAGE_WORDS words, which are
+chained in hashed order, so that sequences switch languages now and then.  Documents
+without an id aren't learned from, and copies of an id with one language count once.
 
 Texts that are null, empty or without letters are "und" (undetermined) with
 score 0; so is every text when there is nothing to learn from.  Repeated rows
@@ -32,8 +33,8 @@ from skirmish.llm.words import hash_bytes, slices, text_bytes
 from skirmish.sources.tables import table_path
 
 UNKNOWN = "und"
-PER_LANGUAGE = 250
-SAMPLE_CHARS = 600
+PER_LANGUAGE = 60
+PASSAGE_WORDS = 100
 STEPS = 30
 FOLDS, HELD_OUT = 5, 0
 # Hashed features come in four groups of this many; one more row, always zero, stands for "none".
@@ -191,11 +192,18 @@ def train(texts: list[str], languages: list[str]) -> Field:
 def train_on(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
              per_language: int = PER_LANGUAGE) -> Field:
     """Train on a bounded, repeatable sample of labelled documents."""
-    labelled = docs.select(F.col(key).alias("key"), F.col(language).alias("lang"),
-                           F.substring(text, 1, SAMPLE_CHARS).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    rows = sorted(sample_by_label(labelled, "lang", "key", per_language).collect(),
-                  key=lambda r: (zlib.crc32(str(r.key).encode()), r.lang, r.text))
-    return train([r.text for r in rows], [r.lang for r in rows])
+    labelled = docs.select(F.col(key).alias("key"), F.col(language).alias("lang"), F.col(text).alias("text")).where(
+        "key IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
+    # Texts are read for the chosen ids only, of which there are per_language for each language.
+    chosen = sample_by_label(labelled.select("key", "lang").distinct(), "lang", "key", per_language)
+    rows = labelled.join(F.broadcast(chosen), ["key", "lang"]).groupBy("key", "lang").agg(F.min("text").alias("text")).collect()
+    passages = []
+    for r in rows:
+        words = r.text.split()
+        passages += [(zlib.crc32(f"{r.key} {at}".encode()), r.lang, " ".join(words[at:at + PASSAGE_WORDS]))
+                     for at in range(0, len(words), PASSAGE_WORDS)]
+    passages.sort()
+    return train([text for _, _, text in passages], [lang for _, lang, _ in passages])
 
 
 def identify(docs: DataFrame, field: Field, keep: list[str], text: str = "text") -> DataFrame:

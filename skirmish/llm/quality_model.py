@@ -6,9 +6,10 @@ attention weighs the passages, and the weighted sum gives the document's
 score.  Encoder, attention and score are learned together from document labels.
 
 Training reads a bounded sample: at most ``per_label`` labelled documents of
-each label, at most TRAIN_PASSAGES passages of each.  Scoring reads every
-passage.  Null and empty texts are one empty passage.  Without labels of both
-kinds every score is the share of label 1 seen (0.5 for none).
+each label, with all their passages.  Null and empty texts are one empty
+passage.  A repeated row gets the same score each time; in training it counts
+once more.  Without labels of both kinds every score is the share of label 1
+seen (0.5 for none).
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from skirmish.sources.tables import table_path
 
 PASSAGE_WORDS = 64
 PER_LABEL = 1500
-TRAIN_PASSAGES = 32
 THRESHOLD = 0.7
 FOLDS, HELD_OUT = 4, 2
 WORD_BUCKETS = 32
@@ -149,7 +149,7 @@ def train_on(docs: DataFrame, labels: DataFrame, label: str = "quality", per_lab
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             x, first = encode_passages(batch["text"])
-            rows = [x[a:min(b, a + TRAIN_PASSAGES)].ravel() for a, b in zip(first[:-1], first[1:], strict=True)]
+            rows = [x[a:b].ravel() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(rows, pa.list_(pa.float32()))],
                                              ["doc_id", "label", "passages"])
 

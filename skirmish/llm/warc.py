@@ -38,6 +38,8 @@ ARCHIVE_BYTES = 1 << 30
 # Records are fetched together when at most GAP_BYTES lie between them, up to READ_BYTES at once.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+# A task reads records of about TASK_BYTES, or fewer where cores would be idle.
+TASK_BYTES = 128 << 20
 # Repeated payloads are broadcast up to this many (about 100 bytes each), else joined by a shuffle.
 BROADCAST_PAYLOADS = 200_000
 
@@ -158,7 +160,10 @@ def read_records(index: DataFrame, payload: bool = True) -> DataFrame:
             if run:
                 yield pa.RecordBatch.from_pylist(list(fetch(run)), types)
 
-    return (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # Tasks are sized by the records they read, not by the small index.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total // TASK_BYTES, min(total >> 20, index.sparkSession.sparkContext.defaultParallelism)) + 1
+    return (index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
             .sortWithinPartitions("archive", "offset").mapInArrow(read, _RECORD))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skirmish.llm import bpe, decontaminate, language, line_dedup, near_duplicates, passages
 from skirmish.llm import personal_data, quality_model, quality_rules, warc
 from skirmish.llm.components import components
+from skirmish.llm.stages import sample_by_label
 
 VOCABULARY = [a + b + c for a in "bdklmnrst" for b in "aeiou" for c in ("", "n", "st", "ra")]
 
@@ -147,6 +148,43 @@ def test_planted_items_and_passages_are_found(spark):
     assert {tuple(r) for r in found} == {(1, 120, 210, 0, 0), (4, 40, 100, 2, 30)}
 
 
+def test_leaks_match_brute_force(spark):
+    """Every window of an item's size is compared with it, short items included."""
+    draw = random.Random(5)
+    items = [(i, prose(900 + i, 1 + i % 4 if i < 8 else 12 + i)) for i in range(20)]
+    items.append((19, prose(990, 20)))  # an id with two texts
+    texts = []
+    for i in range(60):
+        words = prose(i, 40)
+        for _, item in draw.sample(items, 2):
+            held = list(item)
+            if len(held) > 5 and i % 3 == 0:
+                held[-1] = "changed"
+            at = draw.randrange(len(words))
+            words[at:at] = held
+        texts.append(words)
+    texts.append([])
+
+    def alike(a, b):
+        width = min(5, len(b))
+        x, y = (Counter(tuple(t[k:k + width]) for k in range(len(t) - width + 1)) for t in (a, b))
+        return (x & y).total() / (x | y).total()
+
+    expected = {}
+    for d, words in enumerate(texts):
+        for i, item in items:
+            for at in range(len(words) - len(item) + 1):
+                score = alike(words[at:at + len(item)], item)
+                if score >= 0.8:
+                    expected.setdefault((d, i), {})[at] = score
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items], "item_id long, text string")
+    found = decontaminate.find_leaks(spark, frame(spark, [" ".join(x) for x in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == set(expected)
+    # A window one word off can be as similar as the one that lines up.
+    assert all(r.similarity == expected[r.doc_id, r.item_id][r.start_word] == max(expected[r.doc_id, r.item_id].values())
+               for r in found)
+
+
 def test_passages_with_several_changed_words_are_found(spark):
     texts = []
     for i in range(40):
@@ -244,6 +282,23 @@ def test_languages_of_mixed_texts(spark):
     assert 0.35 < found[3].shares["en"] < 0.65
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    """The words that tell the languages apart stand at the end of long texts."""
+    same = " ".join(prose(1, 400))
+    ends = {"en": "the and with from that this have", "de": "der und mit von dass diese haben"}
+    docs = spark.createDataFrame([(i, f"{same} {ends[lang]}", lang) for i in range(20) for lang in ends],
+                                 "doc_id long, text string, lang string")
+    unseen = spark.createDataFrame([(i, text) for i, text in enumerate(ends.values())], "doc_id long, text string")
+    found = language.identify(unseen, language.train_on(docs), ["doc_id"]).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == list(ends)
+
+
+def test_the_sample_holds_the_lowest_hashes_of_each_label(spark):
+    rows = spark.range(3000).select("id", (F.col("id") % 3 == 0).alias("label"), F.xxhash64("id").alias("hash"))
+    expected = {r.id for label in (True, False) for r in rows.where(F.col("label") == label).orderBy("hash").limit(40).collect()}
+    assert {r.id for r in sample_by_label(rows, "label", "id", 40).collect()} == expected
+
+
 def test_forward_backward_matches_the_plain_recursion():
     draw = np.random.default_rng(0)
     scores, moves = draw.normal(size=(57, 3)) * 3, draw.normal(size=(3, 3))
