@@ -13,6 +13,7 @@ from skirmish.operators import bands as bd
 from skirmish.session import exists, run_dir
 from skirmish.sources.sinks import write_by_key, write_json_by_key, write_stage
 from skirmish.sources.tables import read_table
+from skirmish.sources.versions import current_table, replace_table
 
 _DOC_FIELDS = ("match_id", "start_time", "duration", "radiant_win", "players")
 
@@ -133,7 +134,7 @@ def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: Dat
                       bands_per_step: int = 500) -> DataFrame:
     """Resume the width-1 band sweep from the stored cursor.
 
-    The cursor lives in ``<store_dir>/cursor`` (seeded from ``landed_cursor``
+    The cursor is the table ``<store_dir>/cursor`` (seeded from ``landed_cursor``
     or ``[6000, 6001)``).  Each step lists the distinct matches of up to
     ``bands_per_step`` bands in one scan, rewrites those band folders of
     ``<store_dir>/bands`` whole, and only then moves the cursor past them, so
@@ -143,8 +144,8 @@ def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: Dat
     finished).
     """
     cursor_dir, bands_dir = f"{store_dir}/cursor", f"{store_dir}/bands"
-    cursor = spark.read.parquet(cursor_dir) if exists(spark, cursor_dir) else landed_cursor
-    start = bd.cursor_start(cursor).first()["mmr_from"]
+    stored_cursor = current_table(spark, cursor_dir)
+    start = bd.cursor_start(landed_cursor if stored_cursor is None else stored_cursor).first()["mmr_from"]
     nxt = start
     while nxt < stop:
         hi = min(nxt + bands_per_step, stop)
@@ -153,7 +154,7 @@ def resume_band_sweep(spark: SparkSession, public: DataFrame, landed_cursor: Dat
         write_by_key(rows, ["band_from"], bands_dir, split_by=["match_id"])
         moved = spark.createDataFrame([(hi, hi + 1)], "mmr_from int, mmr_to int") \
             .withColumn("created_date", F.current_timestamp())
-        write_stage(moved, cursor_dir)
+        replace_table(moved, cursor_dir)
         nxt = hi
     if start >= stop or not exists(spark, bands_dir):
         return spark.createDataFrame([], "band_from int, band_to int, match_id long, avg_mmr int")

@@ -4,16 +4,16 @@ A document that lands late changes the prior form of its players from its
 own match onwards, so every later match of those players gets new features,
 and its own match can gain, lose or change a feature row.  The refresh finds
 exactly those matches, recomputes them from the full histories of the
-players taking part in them, and rewrites only the table partitions (blocks
-of start time) that hold them; every other match keeps its rows.  The
-``landed_at`` cutoff processed is recorded last, so a stopped refresh is
-simply run again.
+players taking part in them, and writes a new version of the table's blocks
+(of start time) that hold them; every other match keeps its rows.  One append
+to ``commits`` then makes those versions current and records the ``landed_at``
+cutoff processed.  A refresh that stops earlier changes nothing and is simply
+run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,16 @@ from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
 from skirmish.operators.joins import join_small
 from skirmish.schemas import MATCH_FEATURES, MATCH_FORM_LANDED
-from skirmish.session import delete_own, exists, run_dir
-from skirmish.sources.sinks import write_by_key, write_stage
+from skirmish.session import run_dir
+from skirmish.sources.sinks import append_table
 from skirmish.sources.tables import read_table
+from skirmish.sources.versions import append_log, new_version, read_log
 
 FEATURE_COLUMNS = MATCH_FEATURES.fieldNames()
-TABLE_SCHEMA = T.StructType([*MATCH_FEATURES.fields, T.StructField("time_block", T.LongType())])
+TABLE_SCHEMA = T.StructType([*MATCH_FEATURES.fields, T.StructField("time_block", T.LongType()),
+                             T.StructField("version", T.StringType())])
+# One row per block that a refresh replaced, and one without a block.
+COMMITS = "version string, time_block bigint, cutoff timestamp"
 BLOCK_SECONDS = 30 * 24 * 3600
 
 
@@ -36,8 +40,22 @@ def _block(df: DataFrame) -> DataFrame:
     return df.withColumn("time_block", F.floor(F.col("start_time") / BLOCK_SECONDS))
 
 
-def _table(spark: SparkSession, features_dir: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(features_dir)
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_log(spark, f"{table_dir}/commits", COMMITS)
+
+
+def _distinct_blocks(rows: DataFrame) -> list[int]:
+    """The blocks of ``rows``: one number for every 30 days."""
+    return [r["time_block"] for r in rows.select("time_block").distinct().collect()]
+
+
+def stored_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table as last committed: each block's rows in its latest version."""
+    current = (_commits(spark, table_dir).where("time_block IS NOT NULL")
+               .groupBy("time_block").agg(F.max("version").alias("version")))
+    # One row for every 30 days.
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/features").join(
+        F.broadcast(current), ["time_block", "version"], "left_semi")
 
 
 def _landed_until(docs: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -46,14 +64,7 @@ def _landed_until(docs: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def recorded_cutoff(spark: SparkSession, table_dir: str) -> dt.datetime | None:
     """The landing cutoff the table was last brought up to, if any."""
-    path = f"{table_dir}/cutoff"
-    if not exists(spark, path):
-        return None
-    return spark.read.parquet(path).first()["cutoff"]
-
-
-def _record_cutoff(spark: SparkSession, table_dir: str, cutoff: dt.datetime) -> None:
-    write_stage(spark.createDataFrame([(cutoff,)], "cutoff timestamp"), f"{table_dir}/cutoff")
+    return _commits(spark, table_dir).agg(F.max("cutoff")).first()[0]
 
 
 def affected_matches(all_rows: DataFrame, late_rows: DataFrame) -> DataFrame:
@@ -69,16 +80,14 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
                            cutoff: dt.datetime | None = None) -> DataFrame:
     """Bring ``<table_dir>/features`` up to ``cutoff`` (default: the newest
     ``landed_at``) and return the table.  The first run builds it whole."""
-    features_dir = f"{table_dir}/features"
     if cutoff is None:
         cutoff = docs.agg(F.max("landed_at").alias("m")).first()["m"]
     done = recorded_cutoff(spark, table_dir)
     if done is not None and cutoff is not None and cutoff <= done:
-        return _table(spark, features_dir).select(*FEATURE_COLUMNS)
+        return stored_features(spark, table_dir).select(*FEATURE_COLUMNS)
     all_rows = fo.player_rows(_landed_until(docs, cutoff))
-    if done is None or not exists(spark, features_dir):
-        full = lu.match_features(fo.prior_form_collapsed(all_rows), weight="copies")
-        write_by_key(_block(full), ["time_block"], features_dir, split_by=["match_id"])
+    if done is None:
+        rows = _block(lu.match_features(fo.prior_form_collapsed(all_rows), weight="copies"))
     else:
         late = fo.player_rows(_landed_until(docs, cutoff).where(F.col("landed_at") > F.lit(done)))
         changed = affected_matches(all_rows, late)
@@ -87,30 +96,21 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
         history = join_small(all_rows, players, "account_id", "left_semi")
         fresh = lu.match_features(fo.prior_form_collapsed(history), weight="copies").join(
             changed, "match_id", "left_semi")
-        blocks = _block(all_rows.join(changed, "match_id", "left_semi")
-                        .select("start_time")).select("time_block").distinct()
-        old = _table(spark, features_dir).join(blocks, "time_block", "left_semi")
-        kept = old.join(changed, "match_id", "left_anti").select(*FEATURE_COLUMNS, "time_block")
-        merged = kept.unionByName(_block(fresh).select(*FEATURE_COLUMNS, "time_block"))
-        staged = f"{table_dir}/runs/{uuid.uuid4().hex[:12]}"
-        write_stage(merged, staged)
-        rewritten = spark.read.parquet(staged)
-        emptied = blocks.join(rewritten.select("time_block").distinct(), "time_block", "left_anti")
-        if emptied.isEmpty():
-            write_by_key(rewritten, ["time_block"], features_dir, split_by=["match_id"])
-        else:
-            # A block lost all of its matches: replace the table as a whole,
-            # since a partition-wise overwrite cannot empty a partition.
-            whole = (_table(spark, features_dir)
-                     .join(blocks, "time_block", "left_anti").unionByName(rewritten))
-            write_stage(whole, f"{staged}-whole")
-            (spark.read.parquet(f"{staged}-whole").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy("time_block")
-             .parquet(features_dir))
-            delete_own(spark, f"{staged}-whole")
-        delete_own(spark, staged)
-    _record_cutoff(spark, table_dir, cutoff)
-    return _table(spark, features_dir).select(*FEATURE_COLUMNS)
+        blocks = _distinct_blocks(_block(all_rows.join(changed, "match_id", "left_semi").select("start_time")))
+        kept = (stored_features(spark, table_dir).where(F.col("time_block").isin(blocks))
+                .join(changed, "match_id", "left_anti"))
+        rows = kept.select(*FEATURE_COLUMNS, "time_block").unionByName(
+            _block(fresh).select(*FEATURE_COLUMNS, "time_block"))
+    version = new_version()
+    order = ["time_block", "match_id"]
+    append_table(rows.withColumn("version", F.lit(version)).repartitionByRange(*order).sortWithinPartitions(*order),
+                 f"{table_dir}/features", ["time_block", "version"])
+    if done is None:
+        blocks = _distinct_blocks(spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/features")
+                                  .where(F.col("version") == version))
+    append_log(spark.createDataFrame([(version, block, cutoff) for block in [*blocks, None]], COMMITS),
+               f"{table_dir}/commits")
+    return stored_features(spark, table_dir).select(*FEATURE_COLUMNS)
 
 
 def refresh_match_features_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ from skirmish.operators import form as fo
 from skirmish.operators import rosters as ro
 from skirmish.operators.expected import scheduled_features
 from skirmish.plans.form import player_rows
-from skirmish.session import exists, run_dir
+from skirmish.session import run_dir
 from skirmish.sources.sinks import write_by_key, write_stage
 from skirmish.sources.tables import read_table
+from skirmish.sources.versions import current_table, replace_table
 
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +96,9 @@ def refresh_rosters(spark: SparkSession, snapshots: DataFrame, members: DataFram
     at_latest = snapshots["listed_at"] == latest_time["_latest"]
     latest_list = snapshots.join(F.broadcast(latest_time), at_latest).select(*cols)
     known = snapshots.join(F.broadcast(latest_time), at_latest, "left_anti").select("team_id")
-    if exists(spark, teams_dir):
-        known = known.unionByName(spark.read.parquet(teams_dir).select("team_id"))
+    stored_list = current_table(spark, teams_dir)
+    if stored_list is not None:
+        known = known.unionByName(stored_list.select("team_id"))
     new = latest_list.select("team_id").distinct().join(known, "team_id", "left_anti")
     rosters = ro.top_members(ro.members_of_teams(members, new))
     # Materialise this run's rosters (also the returned result) before the
@@ -106,7 +108,7 @@ def refresh_rosters(spark: SparkSession, snapshots: DataFrame, members: DataFram
     written = spark.read.parquet(staged)
     if not written.isEmpty():
         write_by_key(written, ["team_id"], rosters_dir)
-    write_stage(latest_list, teams_dir)
+    replace_table(latest_list, teams_dir)
     return written
 
 

@@ -10,6 +10,7 @@ import pytest
 from compare import assert_same_rows, data_dir, duck
 from skirmish.functions.concatenated_json import split_values
 from skirmish.plans import bands, bands_sql
+from skirmish.sources.versions import current_table
 
 CASES = [
     (bands.rating_bands_job, bands_sql.RATING_BANDS_SQL),
@@ -123,7 +124,7 @@ def test_resume_band_sweep_then_nothing(spark, scale, scratch):
     tables = data_dir(scale)
     out = bands.resume_band_sweep_job(spark, tables, scratch)
     assert_same_rows(out, duck(tables), bands_sql.RESUME_BAND_SWEEP_SQL)
-    cursor = spark.read.parquet(f"{scratch}/cursor").collect()
+    cursor = current_table(spark, f"{scratch}/cursor").collect()
     assert [(r.mmr_from, r.mmr_to) for r in cursor] == [(9001, 9002)]
     again = bands.resume_band_sweep_job(spark, tables, scratch)
     assert again.count() == 0
@@ -170,7 +171,7 @@ def test_resume_band_sweep_after_a_stop(spark, scratch):
     public = read_table(spark, tables, "public_matches")
     cursor = read_table(spark, tables, "band_cursor")
     first = bands.resume_band_sweep(spark, public, cursor, scratch, stop=7000, bands_per_step=250)
-    assert [tuple(r)[:2] for r in spark.read.parquet(f"{scratch}/cursor").collect()] == [(7000, 7001)]
+    assert [tuple(r)[:2] for r in current_table(spark, f"{scratch}/cursor").collect()] == [(7000, 7001)]
     rest = bands.resume_band_sweep(spark, public, cursor, scratch, bands_per_step=250)
     assert first.where("band_from >= 7000").isEmpty() and rest.where("band_from < 7000").isEmpty()
     assert_same_rows(first.unionByName(rest), duck(tables), bands_sql.RESUME_BAND_SWEEP_SQL)
