@@ -207,6 +207,12 @@ def test_a_passage_of_frequent_lines_is_found(spark):
     assert {tuple(r) for r in found} == {(13, 30, 90, 12, 30)}
 
 
+def test_passages_are_compared_by_digests_smaller_than_texts(spark):
+    texts = [" ".join(prose(40, 300)), "three short words", "", None]
+    sizes = {r.doc_id: len(r.digests) for r in passages._digests(frame(spark, texts)).collect()}
+    assert sizes == {0: 2 * 296, 1: 2, 2: 0, 3: 0}
+
+
 def test_passages_with_a_changed_word_match_brute_force(spark):
     texts, expected = [], set()
     for size in (50, 57, 64, 75):
