@@ -49,7 +49,7 @@ def listed_rating(public: DataFrame) -> DataFrame:
 def split_dumps(dumps: DataFrame) -> DataFrame:
     """Dump files to one row per complete value (``is_tail`` false) and one per
     unreadable tail (``is_tail`` true), each with its position and offset."""
-    return dumps.select("path", "landed_at", "content").mapInPandas(split_batches, SPLIT_SCHEMA)
+    return dumps.select("path", "landed_at", "content").mapInArrow(split_batches, SPLIT_SCHEMA)
 
 
 def parsed_documents(split: DataFrame) -> DataFrame:

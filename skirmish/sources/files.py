@@ -113,7 +113,7 @@ def read_concatenated_json(spark: SparkSession, path: str,
     files = _whole_files(spark, path).select(
         F.col("file_path").alias("path"), F.lit(None).cast("timestamp").alias("landed_at"),
         F.col("value").alias("content"))
-    split = files.mapInPandas(split_batches, SPLIT_SCHEMA)
+    split = files.mapInArrow(split_batches, SPLIT_SCHEMA)
     return split.select("path", "doc_pos", "offset", "is_tail",
                         F.when(~F.col("is_tail"), F.from_json("text", schema)).alias("doc"),
                         F.when(F.col("is_tail"), F.col("text")).alias("tail"))

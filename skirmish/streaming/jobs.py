@@ -152,7 +152,7 @@ def band_documents(spark: SparkSession, staging_dir: str, dest_dir: str, checkpo
     quarantined cut-off tails.  Returns the split rows.
     """
     stream = _stream(spark, staging_dir, schema, files_per_batch)
-    split = stream.select("path", "landed_at", "content").mapInPandas(split_batches, SPLIT_SCHEMA)
+    split = stream.select("path", "landed_at", "content").mapInArrow(split_batches, SPLIT_SCHEMA)
     _run(split.writeStream.format("parquet").option("path", dest_dir).partitionBy("is_tail"),
          checkpoint_dir)
     return spark.read.schema(SPLIT_SCHEMA).parquet(dest_dir)

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from compare import assert_same_rows, data_dir, duck
-from skirmish.functions.concatenated_json import split_values
+from skirmish.functions.concatenated_json import BATCH_CHARS, split_batches, split_values
 from skirmish.plans import bands, bands_sql
 from skirmish.sources.versions import current_table
 
@@ -50,6 +51,20 @@ def test_splitter_edge_cases():
     assert split_values("") == ([], None)
 
 
+def test_documents_of_large_dumps_leave_in_bounded_batches():
+    # Made-up dump contents, the last one cut off on purpose.
+    document = '{"t":"' + "x" * (BATCH_CHARS // 4) + '"}'
+    contents = [document * 6, None, document * 3 + '{"t":']
+    batch = pa.RecordBatch.from_pydict({"path": ["a", "b", "c"], "landed_at": pa.array([1, 2, 3], pa.timestamp("us", "UTC")),
+                                        "content": contents})
+    out = list(split_batches(iter([batch])))
+    assert max(sum(map(len, b["text"].to_pylist())) for b in out) < 2 * BATCH_CHARS
+    rows = [r for b in out for r in b.to_pylist()]
+    assert [(r["path"], r["doc_pos"], r["is_tail"]) for r in rows] == [
+        *[("a", i, False) for i in range(6)], *[("c", i, False) for i in range(3)], ("c", 3, True)]
+    assert all(r["text"] == document for r in rows[:-1]) and rows[-1]["offset"] == 3 * len(document)
+
+
 def _python_documents(con):
     """Every complete document of every dump file, split and parsed in plain Python."""
     out = []
