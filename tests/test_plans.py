@@ -78,3 +78,10 @@ def test_form_reads_the_documents_once(spark):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_form_keeps_no_hash_table_of_player_rows(spark):
+    plan = _plan(form.compute_match_features(spark, data_dir("sf0.01")))
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    # Only per-chunk totals and whole matches are grouped; player rows are sorted, which can spill.
+    assert keys and not [k for k in keys if "start_time" in k]
