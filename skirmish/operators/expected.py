@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.lineup import order_by_side, side_struct
@@ -17,27 +19,26 @@ TEAM_SIZE = 5
 
 def line_ups(documents: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
     """``team_id, start_time, match_id, line_up``: sides whose player rows name exactly ``team_size`` players."""
-    teams = ("radiant_team_id", "dire_team_id")
-    fields = fo.player_fields(fo.explode_players(documents, teams), keep=teams)
-    team = F.when(F.col("is_radiant") == 1, F.col(teams[0])).otherwise(F.col(teams[1]))
-    rows = fo.drop_incomplete(fields.withColumn("team_id", team).drop(*teams))
-    # Distinct players first, so that copies of a document are never gathered.
-    players = rows.select("team_id", *fo.ORDER, "account_id").distinct()
-    sides = players.groupBy("team_id", *fo.ORDER).agg(F.count(F.lit(1)).alias("n"), F.collect_list("account_id").alias("line_up"))
-    return sides.where(F.col("n") == team_size).drop("n")
+    def side(team: str, radiant: bool) -> Column:
+        complete = lambda p: reduce(and_, [p[f].isNotNull() for f in ("account_id", *STATS, "radiant_win")])
+        here = F.filter("players", lambda p: (p["isRadiant"] == radiant) & complete(p))
+        return F.struct(F.col(team).alias("team_id"), F.array_sort(F.array_distinct(
+            F.transform(here, lambda p: p["account_id"]))).alias("players"))
+
+    # A side moves as one row, and equal sides of copies are combined before they move.
+    sides = documents.select(*fo.ORDER, F.inline(F.array(side("radiant_team_id", True), side("dire_team_id", False))))
+    sides = fo.drop_incomplete(sides).groupBy("team_id", *fo.ORDER).agg(
+        F.array_distinct(F.flatten(F.collect_set("players"))).alias("line_up"))
+    return sides.where(F.size("line_up") == team_size)
 
 
 def known_form(players: DataFrame, player_rows: DataFrame, key: Sequence[str], entries: int = 2 * TEAM_SIZE) -> DataFrame:
     """One row per ``key`` whose ``players`` (key, account_id, is_radiant, start_time,
     match_id) have ``entries`` averages over their rows strictly before that time."""
-    averages = [f"{s}_avg" for s in STATS]
-    rows = fo.rows_of(player_rows, players)
-    form = fo.current_form(rows, keep=("account_id", *fo.ORDER)).distinct()
-    ask = players.select("account_id", *fo.ORDER, F.struct(*key).alias("_key"), "is_radiant")
-    found = latest_before(ask, form, "account_id", averages)
-    grouped = found.groupBy("_key").agg(F.collect_list(side_struct()).alias("_lineup"))
+    found = fo.form_before(player_rows, players.select(*dict.fromkeys(["account_id", *fo.ORDER, *key, "is_radiant"])))
+    grouped = found.groupBy(*key).agg(F.collect_list(side_struct()).alias("_lineup"))
     return grouped.where(F.size("_lineup") == entries).select(
-        "_key.*", *[order_by_side(F.col("_lineup"), s).alias(f"{s}_avg") for s in STATS])
+        *key, *[order_by_side(F.col("_lineup"), s).alias(f"{s}_avg") for s in STATS])
 
 
 def pre_match_features(listed: DataFrame, documents: DataFrame) -> DataFrame:
@@ -63,4 +64,4 @@ def scheduled_features(sides: DataFrame, matchups: DataFrame, player_rows: DataF
     # No match has this id, so a match that starts in the same second doesn't count as earlier.
     players = sides.select("matchup_id", "account_id", "is_radiant").join(when, "matchup_id").withColumn(
         "match_id", F.lit(-(1 << 63)).cast("long"))
-    return known_form(players, player_rows, ["matchup_id"])
+    return known_form(players, fo.rows_of(player_rows, players), ["matchup_id"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, data_dir, duck
 from skirmish.operators.asof import latest_before
 from skirmish.operators.expected import scheduled_features
+from skirmish.operators.form import form_before
 from skirmish.plans import form, form_sql, rosters
 from skirmish.sources.tables import read_table
 
@@ -42,3 +43,17 @@ def test_later_matches_never_change_a_matchup(spark):
     half = matchups.withColumn("scheduled_at", F.timestamp_seconds(F.lit(1_735_689_600)))
     early = rows.where("start_time < 1735689600")
     assert sorted(scheduled_features(sides, half, rows).collect()) == sorted(scheduled_features(sides, matchups, early).collect())
+
+
+def test_form_before_sums_earlier_rows_over_chunks(spark):
+    rows = spark.createDataFrame([(1, 5, 1, 4), (1, 25, 2, 8), (1, 25, 2, 8), (1, 25, 4, 0), (2, 3, 9, 7)],
+                                 "account_id long, start_time long, match_id long, kills long")
+    asked = [(1, 5, 1), (1, 5, 2), (1, 25, 2), (1, 25, 4), (1, 990, 0), (1, 990, 0), (2, 3, 9), (3, 50, 1), (None, 50, 1)]
+    found = form_before(rows, spark.createDataFrame([(*r, i) for i, r in enumerate(asked)],
+                                                    "account_id long, start_time long, match_id long, i int"), ["kills"], chunk_seconds=10)
+    assert {r.i: r.kills_avg for r in found.collect()} == {1: 4.0, 2: 4.0, 3: 20 / 3, 4: 5.0, 5: 5.0}
+
+
+def test_players_are_not_looked_up_again_and_again(spark):
+    plan = form.pre_match_features_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 14
