@@ -75,8 +75,10 @@ def fit_strengths(spark: SparkSession, results: DataFrame) -> DataFrame:
     total = rows.agg(F.sum("weight")).first()[0]
     # The regression minimises the mean loss, hence the penalty is divided by the number of results;
     # every result is there twice.
+    # Every task returns a whole vector of strengths at every step, so there are as many tasks as can run at once.
     model = LogisticRegression(family="binomial", fitIntercept=False, standardization=False, weightCol="weight",
-                               regParam=2 / total, elasticNetParam=0.0, maxIter=1000, tol=1e-12).fit(rows)
+                               regParam=2 / total, elasticNetParam=0.0, maxIter=1000, tol=1e-12).fit(
+                                   rows.coalesce(spark.sparkContext.defaultParallelism))
     strengths = spark.createDataFrame([(i, float(s)) for i, s in enumerate(model.coefficients.toArray())],
                                       "at long, strength double")
     rows.unpersist()

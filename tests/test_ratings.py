@@ -97,3 +97,22 @@ def test_backtest_ignores_later_quarters(spark):
         assert whole[q].train_rows == whole[before].train_rows + whole[before].test_rows
     assert all(r.area_under_roc > 0.7 for r in whole.values() if r.train_rows >= 500 and r.test_rows >= 200)
     assert ratings.walk_forward(spark, features.limit(0)).collect() == []
+
+
+def test_tasks_of_the_strengths_fit_dont_follow_shuffle_partitions(spark, monkeypatch):
+    tasks = []
+
+    class Recorded(strengths.LogisticRegression):
+        def fit(self, dataset, *args):
+            tasks.append(dataset.rdd.getNumPartitions())
+            return super().fit(dataset, *args)
+
+    monkeypatch.setattr(strengths, "LogisticRegression", Recorded)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        results = spark.range(200).selectExpr("array(id % 7) AS winners", "array(7 + id % 5) AS losers")
+        assert strengths.fit_strengths(spark, results).count() == 12
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks[0] <= spark.sparkContext.defaultParallelism
