@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from skirmish import schemas
 from skirmish.operators import form as fo
-from skirmish.sources import files
+from skirmish.sources import files, sinks
 from skirmish.sources.tables import read_table
 
 
@@ -90,3 +90,10 @@ def test_spark_json_reader_edge_cases(spark, scratch):
     with open(path, "w") as fh:
         fh.write('[{"a":1},{"a":')
     assert spark.read.schema("a long").option("mode", "DROPMALFORMED").json(path).count() == 0
+
+
+def test_folders_of_many_keys_are_written_by_many_tasks(spark, scratch):
+    sinks.write_by_key(spark.range(60).withColumn("key", F.col("id") % 30), ["key"], f"{scratch}/out")
+    written = [name for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")]
+    assert len(written) == 30
+    assert len({name.split("-")[1] for name in written}) > 1
