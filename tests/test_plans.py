@@ -8,7 +8,7 @@ import re
 from compare import data_dir
 from skirmish import schemas
 from skirmish.operators import form as fo
-from skirmish.plans import bands, form, rosters
+from skirmish.plans import bands, form, rosters, sync
 from skirmish.sources.tables import read_table
 
 
@@ -85,3 +85,10 @@ def test_form_keeps_no_hash_table_of_player_rows(spark):
     keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
     # Only per-chunk totals and whole matches are grouped; player rows are sorted, which can spill.
     assert keys and not [k for k in keys if "start_time" in k]
+
+
+def test_players_of_stored_documents_dont_move_to_count_copies(spark, scratch):
+    summary = sync.ingest_match_documents_job(spark, data_dir("sf0.001"), f"{scratch}/store")
+    join = summary._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)[1]
+    documents = join.split("Project [", 2)[1].split("\n")[0]
+    assert "AS player_count" in documents and not re.search(r"(^|, )players#\d+", documents)
