@@ -9,6 +9,11 @@ players taking part in them, and writes a new version of the table's blocks
 to ``commits`` then makes those versions current and records the ``landed_at``
 cutoff processed.  A refresh that stops earlier changes nothing and is simply
 run again.
+
+The late players, the affected matches and the players in them each take a scan of
+all documents to find and are used several times, so they are checkpointed.  So are
+the new rows: sorting a table into ranges reads it twice, and would otherwise
+compute them twice.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from skirmish.operators import form as fo
 from skirmish.operators import lineups as lu
 from skirmish.operators.joins import join_small
 from skirmish.schemas import MATCH_FEATURES, MATCH_FORM_LANDED
-from skirmish.session import run_dir
+from skirmish.session import run_dir, shared_dir
 from skirmish.sources.sinks import append_table
 from skirmish.sources.tables import read_table
 from skirmish.sources.versions import append_log, new_version, read_log
@@ -67,15 +72,35 @@ def recorded_cutoff(spark: SparkSession, table_dir: str) -> dt.datetime | None:
     return _commits(spark, table_dir).agg(F.max("cutoff")).first()[0]
 
 
-def affected_matches(all_rows: DataFrame, late_rows: DataFrame) -> DataFrame:
-    """Matches holding a row of a player with a late row at or after that
-    player's earliest late ``(start_time, match_id)``."""
-    since = late_rows.groupBy("account_id").agg(F.min(F.struct(*fo.ORDER)).alias("_since"))
+def late_players(late_rows: DataFrame) -> DataFrame:
+    """``account_id, _since``: each player's earliest late ``(start_time, match_id)``."""
+    return late_rows.groupBy("account_id").agg(F.min(F.struct(*fo.ORDER)).alias("_since"))
+
+
+def affected_matches(all_rows: DataFrame, since: DataFrame) -> DataFrame:
+    """Matches holding a row of a late player at or after that player's earliest late row."""
     hit = join_small(all_rows, since, "account_id").where(
         F.struct(*fo.ORDER) >= F.col("_since"))
     return hit.select("match_id").distinct()
 
 
+def _changed_blocks(spark: SparkSession, landed: DataFrame, done: dt.datetime,
+                    table_dir: str) -> tuple[DataFrame, list[int]]:
+    """The new rows of every block with an affected match, and those blocks."""
+    all_rows = fo.player_rows(landed)
+    since = late_players(fo.player_rows(landed.where(F.col("landed_at") > F.lit(done)))).checkpoint()
+    changed = affected_matches(all_rows, since).checkpoint()
+    players = join_small(all_rows, changed, "match_id", "left_semi").select("account_id").distinct().checkpoint()
+    history = join_small(all_rows, players, "account_id", "left_semi")
+    fresh = join_small(lu.match_features(fo.prior_form_collapsed(history), weight="copies"),
+                       changed, "match_id", "left_semi")
+    blocks = _distinct_blocks(_block(join_small(all_rows, changed, "match_id", "left_semi").select("start_time")))
+    unchanged = join_small(stored_features(spark, table_dir).where(F.col("time_block").isin(blocks)),
+                           changed, "match_id", "left_anti")
+    columns = [*FEATURE_COLUMNS, "time_block"]
+    return unchanged.select(*columns).unionByName(_block(fresh).select(*columns)), blocks
+
+
 def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
                            cutoff: dt.datetime | None = None) -> DataFrame:
     """Bring ``<table_dir>/features`` up to ``cutoff`` (default: the newest
@@ -85,29 +110,18 @@ def refresh_match_features(spark: SparkSession, docs: DataFrame, table_dir: str,
     done = recorded_cutoff(spark, table_dir)
     if done is not None and cutoff is not None and cutoff <= done:
         return stored_features(spark, table_dir).select(*FEATURE_COLUMNS)
-    all_rows = fo.player_rows(_landed_until(docs, cutoff))
+    landed = _landed_until(docs, cutoff)
+    shared_dir(spark)  # where checkpoints go
     if done is None:
-        rows = _block(lu.match_features(fo.prior_form_collapsed(all_rows), weight="copies"))
+        rows = _block(lu.match_features(fo.prior_form_collapsed(fo.player_rows(landed)), weight="copies")).checkpoint()
+        blocks = _distinct_blocks(rows)
     else:
-        late = fo.player_rows(_landed_until(docs, cutoff).where(F.col("landed_at") > F.lit(done)))
-        changed = affected_matches(all_rows, late)
-        players = join_small(all_rows, changed, "match_id", "left_semi").select(
-            "account_id").distinct()
-        history = join_small(all_rows, players, "account_id", "left_semi")
-        fresh = lu.match_features(fo.prior_form_collapsed(history), weight="copies").join(
-            changed, "match_id", "left_semi")
-        blocks = _distinct_blocks(_block(all_rows.join(changed, "match_id", "left_semi").select("start_time")))
-        kept = (stored_features(spark, table_dir).where(F.col("time_block").isin(blocks))
-                .join(changed, "match_id", "left_anti"))
-        rows = kept.select(*FEATURE_COLUMNS, "time_block").unionByName(
-            _block(fresh).select(*FEATURE_COLUMNS, "time_block"))
+        rows, blocks = _changed_blocks(spark, landed, done, table_dir)
+        rows = rows.checkpoint()
     version = new_version()
     order = ["time_block", "match_id"]
     append_table(rows.withColumn("version", F.lit(version)).repartitionByRange(*order).sortWithinPartitions(*order),
                  f"{table_dir}/features", ["time_block", "version"])
-    if done is None:
-        blocks = _distinct_blocks(spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/features")
-                                  .where(F.col("version") == version))
     append_log(spark.createDataFrame([(version, block, cutoff) for block in [*blocks, None]], COMMITS),
                f"{table_dir}/commits")
     return stored_features(spark, table_dir).select(*FEATURE_COLUMNS)

@@ -27,3 +27,20 @@ def test_refresh_equals_full_build(spark, scratch, scale, share):
     before = sorted(map(tuple, after.collect()), key=str)
     again = refresh_match_features(spark, docs, scratch)
     assert sorted(map(tuple, again.collect()), key=str) == before
+
+
+def test_a_refresh_reads_the_documents_few_times(spark, scratch):
+    docs = read_table(spark, data_dir("sf0.001"), "match_docs", schemas.MATCH_FORM_LANDED)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    seen = docs.mapInArrow(counted, docs.schema)
+    middle = docs.select(F.timestamp_micros(F.lit(
+        docs.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0]))).first()[0]
+    refresh_match_features(spark, docs, scratch, middle)
+    refresh_match_features(spark, seen, scratch)
+    assert read.value <= 7 * docs.count()
